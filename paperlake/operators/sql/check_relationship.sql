@@ -1,0 +1,2 @@
+-- Author rows whose work key has no valid work (none when derived from the same works).
+select null::varchar as author_record_id, null::varchar as source_record_key where false

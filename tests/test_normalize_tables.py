@@ -1,0 +1,53 @@
+"""Normalisation over whole landed tables against the plain-Python rules."""
+
+from __future__ import annotations
+
+import pandas as pd
+import pytest
+
+from paperlake.plans import catalog
+from tests import plain_rules as P
+
+
+def _expected(spark, root):
+    lines = pd.read_parquet(f"{root}/work_lines.parquet")
+    records, rejects = {}, set()
+    for line_id, payload in zip(lines.line_id, lines.payload):
+        rec = P.parse_record(payload)
+        if rec is None:
+            rejects.add(int(line_id))
+        else:
+            records[int(line_id)] = P.normalize(rec, payload)
+    return records, rejects
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_records_and_rejects_partition_the_lines(spark, data_dir, scale):
+    root = str(data_dir / scale)
+    records, rejects = _expected(spark, root)
+    got_records = {r.line_id for r in catalog.read_records(spark, root).select("line_id").collect()}
+    got_rejects = {r.line_id for r in catalog.reject_lines(spark, root).select("line_id").collect()}
+    assert got_records == set(records)
+    assert got_rejects == rejects
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_normalize_works_matches_plain_rules(spark, data_dir, scale):
+    root = str(data_dir / scale)
+    records, _ = _expected(spark, root)
+    got = {r.line_id: r.asDict(recursive=True) for r in catalog.normalize_works(spark, root).collect()}
+    assert set(got) == set(records)
+    mismatches = []
+    for line_id, want in records.items():
+        row = got[line_id]
+        row["authors"] = [(a["given"], a["family"], a["orcid"]) for a in row["authors"]]
+        for column, value in want.items():
+            if row[column] != value:
+                mismatches.append((line_id, column, value, row[column]))
+    assert not mismatches[:20]
+
+
+def test_arrival_seq_is_dense_and_ordered(spark, sf001):
+    df = catalog.read_records(spark, sf001).toPandas()
+    ordered = df.sort_values(["landed_at", "file_name", "line_no"])
+    assert list(ordered.arrival_seq) == list(range(1, len(df) + 1))
