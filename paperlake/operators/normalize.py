@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paperlake.functions import jsonfields as J
 from paperlake.functions.dates import date_from_parts, parse_utc_instant
-from paperlake.functions.text import clean_text, clean_text_array, strip_ws
+from paperlake.functions.text import clean_after_decoding, clean_text, html_unescape_array, strip_ws
 
 NORMALIZED_COLUMNS = [
     "source_record_key",
@@ -111,19 +111,25 @@ def normalize_authors(df: DataFrame, record: str = "record", out: str = "authors
         ),
     )
     a = F.col("_authors_raw")
-    df = df.withColumn("_given", clean_text_array(F.transform(a, lambda x: x["given"]))).withColumn(
-        "_family", clean_text_array(F.transform(a, lambda x: x["family"]))
+    # Names are decoded as whole arrays (one Python call per row at most) and
+    # zipped back by position; indexing one array from inside a lambda over
+    # another would re-evaluate the decoding once per element.
+    df = (
+        df.withColumn("_given", html_unescape_array(F.transform(a, lambda x: x["given"])))
+        .withColumn("_family", html_unescape_array(F.transform(a, lambda x: x["family"])))
+        .withColumn("_orcid", F.transform(a, lambda x: x["orcid"]))
     )
+    zipped = F.arrays_zip(F.col("_given"), F.col("_family"), F.col("_orcid"))
     merged = F.transform(
-        a,
-        lambda x, i: F.struct(
-            F.get(F.col("_given"), i).alias("given"),
-            F.get(F.col("_family"), i).alias("family"),
-            x["orcid"].alias("orcid"),
+        zipped,
+        lambda z: F.struct(
+            clean_after_decoding(z["_given"]).alias("given"),
+            clean_after_decoding(z["_family"]).alias("family"),
+            z["_orcid"].alias("orcid"),
         ),
     )
     empty = F.array().cast("array<struct<given:string,family:string,orcid:string>>")
-    return df.withColumn(out, F.coalesce(merged, empty)).drop("_authors_raw", "_given", "_family")
+    return df.withColumn(out, F.coalesce(merged, empty)).drop("_authors_raw", "_given", "_family", "_orcid")
 
 
 def fallback_key(title: Column, publisher: Column, published_date: Column) -> Column:

@@ -37,7 +37,7 @@ from paperlake.operators.selection import (
 )
 from paperlake.schemas import BRONZE_COLUMNS
 from paperlake.sources.files import archive_raw_batch
-from paperlake.sources.landed import parsed_lines
+from paperlake.sources.landed import parsed_lines, record_lines
 from paperlake.sources.warehouse import Warehouse, utc_now
 
 ARRIVAL = ["landed_at", "file_name", "line_no"]
@@ -119,7 +119,7 @@ class LoadResult:
 
 def prepare_batch(lines: DataFrame, batch_id: str, ingested_at) -> DataFrame:
     """Normalised, stamped record lines with their arrival columns and payload."""
-    parsed = parsed_lines(lines).where(F.col("record").isNotNull())
+    parsed = record_lines(lines)
     works = normalize_works(parsed, keep=["line_id", "landed_at", "file_name", "line_no", "payload"])
     return stamp_batch(works, batch_id, ingested_at)
 

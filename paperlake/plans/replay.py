@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paperlake.operators.incremental import upsert
 from paperlake.operators.normalize import normalize_works, stamp_batch
 from paperlake.schemas import BRONZE_COLUMNS, BRONZE_WORKS, RUN_EVENTS
-from paperlake.sources.landed import parsed_lines
+from paperlake.sources.landed import parsed_lines, record_lines
 from paperlake.sources.warehouse import Warehouse
 
 ARRIVAL = ["landed_at", "file_name", "line_no"]
@@ -61,7 +61,7 @@ def replay_archive(warehouse: Warehouse, lines: DataFrame, ingested_at: datetime
     """
     spark = lines.sparkSession
     parsed = parsed_lines(lines)
-    works = normalize_works(parsed.where(F.col("record").isNotNull()), keep=["line_id", *ARRIVAL, "payload"])
+    works = normalize_works(record_lines(lines), keep=["line_id", *ARRIVAL, "payload"])
     works = stamp_batch(works, "replay", ingested_at).withColumn("batch_id", F.col("file_name"))
     staging = warehouse.batch_path("staging", run_id)
     works.write.mode("overwrite").parquet(staging)

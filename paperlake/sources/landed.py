@@ -20,8 +20,22 @@ LINE_COLUMNS = [f.name for f in LANDED_LINES.fields]
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed lines stored as a Parquet table, read with the fixed schema."""
-    return spark.read.schema(LANDED_LINES).parquet(path)
+    """Landed lines stored as a Parquet table, read with the fixed schema.
+
+    Parsing and cleaning are CPU-bound, so a table stored in fewer splits
+    than the cluster has cores (one large row group, say) is spread over
+    all cores first; a table with enough splits is read as it is.
+    """
+    lines = spark.read.schema(LANDED_LINES).parquet(path)
+    return spread(lines)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def arrival_order() -> list[Column]:
@@ -34,8 +48,14 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """The record lines with their parsed ``record`` variant, in no order."""
-    return parsed_lines(lines).where(F.col("record").isNotNull())
+    """The record lines with their parsed ``record`` variant, in no order.
+
+    The parse is a generator (a one-element array, emptied for rejects, then
+    exploded) so that it runs once per line: a filter on a projected column
+    would be pushed below the projection and parse every payload twice.
+    """
+    parsed = F.filter(F.array(J.parse_record(F.col("payload"))), lambda r: r.isNotNull())
+    return lines.select("*", F.explode(parsed).alias("record"))
 
 
 def read_records(lines: DataFrame) -> DataFrame:
