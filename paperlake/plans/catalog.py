@@ -213,9 +213,20 @@ def lookup_watermark(spark: SparkSession, root: str) -> DataFrame:
     return looked.select("spec_id", "state_key", "watermark", "watermark_at", "mode")
 
 
+def staged_batch(spark, root, purpose: str) -> DataFrame:
+    """The stamped batch written once to a fresh folder and read back.
+
+    Several steps read the batch; writing it once keeps them from each
+    re-running the parsing and cleaning.
+    """
+    path = new_work_root(spark, purpose)
+    stamped(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
     """The last-arriving record line per key, with its arrival rank."""
-    batch = stamped(spark, root)
+    batch = staged_batch(spark, root, "dedupe")
     latest = incremental.dedupe_batch(batch, order=["landed_at", "file_name", "line_no"])
     ranked = with_global_rank(
         batch.select("line_id", "landed_at", "file_name", "line_no"), landed.arrival_order(), "arrival_seq"
@@ -225,7 +236,7 @@ def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_works(spark: SparkSession, root: str) -> DataFrame:
     """raw_works after upserting every record line as one batch, written and read back."""
-    batch = stamped(spark, root)
+    batch = staged_batch(spark, root, "upsert-batch")
     merged = incremental.upsert(
         bronze_of(spark, root),
         batch,
