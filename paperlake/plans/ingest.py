@@ -37,7 +37,7 @@ from paperlake.operators.selection import (
 )
 from paperlake.schemas import BRONZE_COLUMNS
 from paperlake.sources.files import archive_raw_batch
-from paperlake.sources.landed import parsed_lines, record_lines
+from paperlake.sources.landed import parsed_lines
 from paperlake.sources.warehouse import Warehouse, utc_now
 
 ARRIVAL = ["landed_at", "file_name", "line_no"]
@@ -118,12 +118,26 @@ class LoadResult:
 
 
 def prepare_batch(lines: DataFrame, batch_id: str, ingested_at) -> DataFrame:
-    """Normalised, stamped record lines with their arrival columns and payload."""
-    parsed = record_lines(lines)
-    works = normalize_works(parsed, keep=["line_id", "landed_at", "file_name", "line_no", "payload"])
+    """Every landed line parsed, normalised and stamped, with ``is_record``.
+
+    Non-record lines carry null work columns and ``is_record`` false, so one
+    pass over the payloads yields both the records and the rejects.
+    """
+    parsed = parsed_lines(lines).withColumn("is_record", F.col("record").isNotNull())
+    works = normalize_works(parsed, keep=["line_id", "landed_at", "file_name", "line_no", "payload", "is_record"])
     return stamp_batch(works, batch_id, ingested_at)
 
 
+def stage_batch(lines: DataFrame, path: str, batch_id: str, ingested_at) -> tuple[DataFrame, DataFrame]:
+    """Write ``prepare_batch`` once to ``path``; return its (records, rejects) read back."""
+    spark = lines.sparkSession
+    prepare_batch(lines, batch_id, ingested_at).write.mode("overwrite").parquet(path)
+    staged = spark.read.parquet(path)
+    records = staged.where(F.col("is_record")).drop("is_record")
+    rejects = staged.where(~F.col("is_record")).select("line_id", "file_name", "line_no", "landed_at", "payload")
+    return records, rejects
+
+
 def ingest_batch(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -156,7 +170,10 @@ def ingest_batch(
     mode = "incremental" if watermark_at is not None else "full"
     warehouse.log_event(batch_id, "running", query=spec.query, incremental_from=None if refresh else saved_text)
     try:
-        batch = stamped if stamped is not None else prepare_batch(lines, batch_id, ingested_at)
+        if stamped is not None:
+            batch, rejects = stamped, None
+        else:
+            batch, rejects = stage_batch(lines, warehouse.batch_path("lines", batch_id), batch_id, ingested_at)
         selected = select_for_spec(batch, spec, watermark_at)
         selected = take_oldest(selected, spec.max_records, rank=None)
         staging = warehouse.batch_path("staging", batch_id)
@@ -164,9 +181,8 @@ def ingest_batch(
         selected = spark.read.parquet(staging)
 
         archive_raw_batch(selected, f"{warehouse.root}/archive", batch_id)
-        if write_rejects:
-            rejects = parsed_lines(lines).where(F.col("record").isNull()).select("line_id", "file_name", "line_no", "payload")
-            rejects.write.mode("overwrite").parquet(warehouse.batch_path("rejects", batch_id))
+        if write_rejects and rejects is not None:
+            rejects.drop("landed_at").write.mode("overwrite").parquet(warehouse.batch_path("rejects", batch_id))
 
         counts = upsert_counts(current, selected).first()
         summary = selected.agg(F.count(F.lit(1)).alias("n"), iso_utc_seconds(F.max("indexed_at")).alias("wm")).first()
@@ -227,9 +243,8 @@ def ingest_all_specs(
     committed = warehouse.committed_batches()
     start = warehouse.current("raw_works", committed)
     state0 = warehouse.current("pipeline_state", committed)
-    staging = warehouse.batch_path("staging", f"{batch_prefix}-all")
-    prepare_batch(lines, batch_prefix, ingested_at).write.mode("overwrite").parquet(staging)
-    stamped = spark.read.parquet(staging)
+    stamped, rejects = stage_batch(lines, warehouse.batch_path("lines", f"{batch_prefix}-all"), batch_prefix, ingested_at)
+    rejects.drop("landed_at").write.mode("overwrite").parquet(warehouse.batch_path("rejects", f"{batch_prefix}-all"))
     results = []
     for spec in specs:
         batch_id = f"{batch_prefix}-spec-{spec.spec_id}"

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.operators.incremental import upsert
-from paperlake.operators.normalize import normalize_works, stamp_batch
+from paperlake.plans.ingest import stage_batch
 from paperlake.schemas import BRONZE_COLUMNS, BRONZE_WORKS, RUN_EVENTS
-from paperlake.sources.landed import parsed_lines, record_lines
 from paperlake.sources.warehouse import Warehouse
 
 ARRIVAL = ["landed_at", "file_name", "line_no"]
@@ -60,15 +59,9 @@ def replay_archive(warehouse: Warehouse, lines: DataFrame, ingested_at: datetime
     per-file counts (file_name, records, inserted, updated, rejected).
     """
     spark = lines.sparkSession
-    parsed = parsed_lines(lines)
-    works = normalize_works(record_lines(lines), keep=["line_id", *ARRIVAL, "payload"])
-    works = stamp_batch(works, "replay", ingested_at).withColumn("batch_id", F.col("file_name"))
-    staging = warehouse.batch_path("staging", run_id)
-    works.write.mode("overwrite").parquet(staging)
-    works = spark.read.parquet(staging)
-    rejects = parsed.where(F.col("record").isNull()).select("line_id", "file_name", "line_no", "landed_at", "payload")
+    works, rejects = stage_batch(lines, warehouse.batch_path("lines", run_id), "replay", ingested_at)
+    works = works.withColumn("batch_id", F.col("file_name"))
     rejects.write.mode("overwrite").parquet(warehouse.batch_path("rejects", run_id))
-    rejects = spark.read.parquet(warehouse.batch_path("rejects", run_id))
 
     counts = replay_counts(works.select("file_name", "landed_at", "source_record_key"), rejects.select("file_name", "landed_at"))
     counts_path = warehouse.batch_path("replay_counts", run_id)
