@@ -41,3 +41,14 @@ def iso_utc_seconds(ts: Column) -> Column:
 
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
+
+
+def iso_offset_text(ts: Column) -> Column:
+    """A timestamp as ISO-8601 text with a numeric UTC offset (session zone UTC).
+
+    Fractional seconds appear only when non-zero, as in
+    '2026-07-01T01:00:00+00:00' and '2026-07-01T01:00:00.250000+00:00'.
+    """
+    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ssxxx")
+    fraction = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(fraction)

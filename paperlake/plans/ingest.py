@@ -20,6 +20,7 @@ Only scalars (the watermark, three counts) reach the Spark driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -41,6 +42,7 @@ from paperlake.sources.landed import parsed_lines
 from paperlake.sources.warehouse import Warehouse, utc_now
 
 ARRIVAL = ["landed_at", "file_name", "line_no"]
+PLANNING_THREADS = 4
 
 
 @dataclass(frozen=True)
@@ -161,9 +163,10 @@ def ingest_batch(
     """
     spark = lines.sparkSession
     refresh = spec.full_refresh if full_refresh is None else full_refresh
-    committed = warehouse.committed_batches()
-    state = state if state is not None else warehouse.current("pipeline_state", committed)
-    current = current if current is not None else warehouse.current("raw_works", committed)
+    if state is None or current is None:
+        committed = warehouse.committed_batches()
+        state = state if state is not None else warehouse.current("pipeline_state", committed)
+        current = current if current is not None else warehouse.current("raw_works", committed)
     key = state_key_for(spark, spec)
     saved_text, saved_at = saved_watermark(state, key)
     watermark_at = None if refresh else saved_at
@@ -245,12 +248,16 @@ def ingest_all_specs(
     state0 = warehouse.current("pipeline_state", committed)
     stamped, rejects = stage_batch(lines, warehouse.batch_path("lines", f"{batch_prefix}-all"), batch_prefix, ingested_at)
     rejects.drop("landed_at").write.mode("overwrite").parquet(warehouse.batch_path("rejects", f"{batch_prefix}-all"))
-    results = []
-    for spec in specs:
+    def plan(spec: ExtractionSpec) -> LoadResult:
         batch_id = f"{batch_prefix}-spec-{spec.spec_id}"
-        results.append(
-            ingest_batch(warehouse, lines, spec, batch_id, ingested_at, stamped=stamped, current=start, state=state0, write_rejects=False, commit=False)
+        return ingest_batch(
+            warehouse, lines, spec, batch_id, ingested_at, stamped=stamped, current=start, state=state0, write_rejects=False, commit=False
         )
+
+    # The specs' selections are independent small jobs over the staged batch;
+    # submitting them from a few threads lets Spark run them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(PLANNING_THREADS, len(specs)))) as pool:
+        results = list(pool.map(plan, specs))
     union = None
     for r in results:
         part = spark.read.parquet(warehouse.batch_path("staging", r.batch_id))
@@ -264,10 +271,10 @@ def ingest_all_specs(
         if r.fetched > 0 and r.new_watermark is not None:
             state = advance_watermark(state, r.state_key, r.new_watermark, utc_now())
     warehouse.write_version(state, "pipeline_state", final_id)
-    for spec, r in zip(specs, results):
-        warehouse.log_event(
-            r.batch_id, "success", query=spec.query, fetched_count=r.fetched, inserted_count=r.inserted, updated_count=r.updated
-        )
+    finished = [
+        (r.batch_id, "success", dict(query=spec.query, fetched_count=r.fetched, inserted_count=r.inserted, updated_count=r.updated))
+        for spec, r in zip(specs, results)
+    ]
     warehouse.log_event(final_id, "running")
-    warehouse.log_event(final_id, "success", fetched_count=sum(r.fetched for r in results))
+    warehouse.log_events(finished + [(final_id, "success", dict(fetched_count=sum(r.fetched for r in results)))])
     return results

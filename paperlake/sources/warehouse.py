@@ -12,6 +12,7 @@ as they were.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -41,6 +42,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
         self._event_seq = 0
+        self._lock = threading.Lock()
 
     # ---- paths -------------------------------------------------------
     def table_path(self, name: str, layer: str | None = None) -> str:
@@ -67,12 +69,13 @@ class Warehouse:
         return reader.parquet(self.table_path(name, layer))
 
     # ---- run log -----------------------------------------------------
-    def log_event(self, batch_id: str, status: str, event_at: datetime | None = None, **fields) -> None:
-        """Append one event of a load run as its own small file."""
-        self._event_seq += 1
+    def _event_row(self, batch_id: str, status: str, event_at: datetime | None, fields: dict) -> tuple:
+        with self._lock:
+            self._event_seq += 1
+            seq = self._event_seq
         at = event_at or utc_now()
-        event_id = int(at.timestamp() * 1_000_000) * 1000 + self._event_seq % 1000
-        row = (
+        event_id = int(at.timestamp() * 1_000_000) * 1000 + seq % 1000
+        return (
             event_id,
             batch_id,
             status,
@@ -84,8 +87,19 @@ class Warehouse:
             fields.get("updated_count"),
             fields.get("error_message"),
         )
-        path = f"{self.table_path('run_events')}/{batch_id}-{status}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([row], RUN_EVENTS).coalesce(1).write.mode("errorifexists").parquet(path)
+
+    def log_event(self, batch_id: str, status: str, event_at: datetime | None = None, **fields) -> None:
+        """Append one event of a load run as its own small file."""
+        self.log_events([(batch_id, status, fields)], event_at)
+
+    def log_events(self, events: list[tuple[str, str, dict]], event_at: datetime | None = None) -> None:
+        """Append several (batch_id, status, fields) events in one small file."""
+        if not events:
+            return
+        rows = [self._event_row(b, s, event_at, f) for b, s, f in events]
+        first = events[0]
+        path = f"{self.table_path('run_events')}/{first[0]}-{first[1]}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(rows, RUN_EVENTS).coalesce(1).write.mode("errorifexists").parquet(path)
 
     def events(self) -> DataFrame:
         path = self.table_path("run_events")
