@@ -119,3 +119,43 @@ def topic_trends(matches: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc("publication_month"), F.desc("paper_count"), F.asc("topic"))
     )
+
+
+def author_productivity(authors: DataFrame, works: DataFrame) -> DataFrame:
+    """Per ORCID: distinct valid works, their citation sum, and the latest spelling of the name.
+
+    Authors without an ORCID are left out, since names alone do not identify
+    a person. Positions of one work count once. Ordered by papers, then
+    citations, descending, then ORCID.
+    """
+    per_work = (
+        authors.where(F.col("orcid").isNotNull())
+        .groupBy("orcid", "source_record_key")
+        .agg(F.max("full_name").alias("full_name"))
+    )
+    cited = per_work.join(works.select("source_record_key", "citation_count", "published_date"), "source_record_key")
+    return (
+        cited.groupBy("orcid")
+        .agg(
+            F.count(F.lit(1)).alias("paper_count"),
+            F.sum("citation_count").cast("bigint").alias("total_citations"),
+            F.max_by("full_name", F.struct("published_date", "source_record_key")).alias("latest_name"),
+        )
+        .orderBy(F.desc("paper_count"), F.desc("total_citations"), F.asc("orcid"))
+    )
+
+
+def venue_trends(works: DataFrame) -> DataFrame:
+    """Per venue, publisher and month of publication: papers and citations.
+
+    Venues compare exactly, as in the venue table; ordered by month, then
+    papers descending, then venue and publisher.
+    """
+    return (
+        works.groupBy(F.trunc("published_date", "month").alias("publication_month"), "venue", "publisher")
+        .agg(
+            F.count(F.lit(1)).alias("paper_count"),
+            F.sum("citation_count").cast("bigint").alias("total_citations"),
+        )
+        .orderBy(F.asc("publication_month"), F.desc("paper_count"), F.asc("venue"), F.asc("publisher"))
+    )

@@ -176,3 +176,19 @@ def run_ledger(events: DataFrame) -> DataFrame:
         F.col("_finish.updated_count").alias("updated_count"),
         F.col("_finish.error_message").alias("error_message"),
     )
+
+
+def late_redeliveries(batch: DataFrame, current: DataFrame, key: str = "source_record_key") -> DataFrame:
+    """Batch rows indexed earlier than the row already held for their key.
+
+    The upsert replaces by arrival, not by index time, so each such row
+    overwrites a newer copy; this lists them (line_id, key and both index
+    times) so that a person can judge the loss. The held table has one row
+    per key; a hot key on the batch side is split by adaptive execution's
+    skew-join handling rather than landing in one task.
+    """
+    held = current.select(key, F.col("indexed_at").alias("held_indexed_at"))
+    joined = batch.select("line_id", key, "indexed_at").join(held, key)
+    return joined.where(F.col("indexed_at") < F.col("held_indexed_at")).select(
+        "line_id", key, "indexed_at", "held_indexed_at"
+    )

@@ -374,6 +374,22 @@ def topic_trends(spark: SparkSession, root: str) -> DataFrame:
     return analytics.topic_trends(analytics.match_topics(silver(spark, root), topics_of(spark, root)))
 
 
+def author_productivity(spark: SparkSession, root: str) -> DataFrame:
+    """Valid works and citations per ORCID."""
+    works_ = silver(spark, root)
+    return analytics.author_productivity(models.explode_authors(works_), works_)
+
+
+def venue_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Valid works and citations per venue, publisher and month."""
+    return analytics.venue_trends(silver(spark, root))
+
+
+def late_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Record lines that would overwrite a later-indexed copy held in raw_works."""
+    return incremental.late_redeliveries(stamped(spark, root), bronze_of(spark, root))
+
+
 # ---- checks ---------------------------------------------------------------------
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_not_null(bronze_of(spark, root), NOT_NULL_COLUMNS)

@@ -111,3 +111,21 @@ def test_ingest_batch_matches_its_spec_row(spark, sf001):
     assert (row.batch_id, row.mode, row.fetched, row.inserted, row.updated, row.new_watermark) == (
         "b-2026-07-01", mode, fetched, inserted, updated, new_mark
     )
+
+
+def test_late_redeliveries_match_row_rules(spark, sf001):
+    held = pd.read_parquet(f"{sf001}/raw_works.parquet")
+    held_at = {k: (None if pd.isna(t) else t.tz_convert("UTC").tz_localize(None).to_pydatetime()) for k, t in zip(held.source_record_key, held.indexed_at)}
+    lines = pd.read_parquet(f"{sf001}/work_lines.parquet")
+    want = set()
+    for row in lines.itertuples():
+        rec = P.parse_record(row.payload)
+        if rec is None:
+            continue
+        w = P.normalize(rec, row.payload)
+        at = P.instant(w["indexed_at"])
+        mine = held_at.get(w["source_record_key"])
+        if at is not None and mine is not None and at < mine:
+            want.add(int(row.line_id))
+    got = {r.line_id for r in catalog.late_redeliveries(spark, sf001).collect()}
+    assert got == want and want
