@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.dates import iso_utc_seconds, parse_instant
 
+# Prefix of the saved-state keys that hold an extraction's index-time watermark.
 STATE_PREFIX = "crossref_indexed_at:"
 
 
