@@ -39,10 +39,6 @@ def iso_utc_seconds(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")
-
-
 def iso_offset_text(ts: Column) -> Column:
     """A timestamp as ISO-8601 text with a numeric UTC offset (session zone UTC).
 

@@ -95,17 +95,3 @@ def clean_text(col: Column) -> Column:
     empty or null result is null.
     """
     return clean_after_decoding(html_unescape(col))
-
-
-def clean_text_array(col: Column) -> Column:
-    """``clean_text`` applied to each element of an array of strings."""
-    return F.transform(html_unescape_array(col), clean_after_decoding)
-
-
-def trim_spaces(col: Column) -> Column:
-    """Trim U+0020 spaces only, as SQL ``trim`` does."""
-    return F.trim(col)
-
-
-def blank_to_null(col: Column) -> Column:
-    return F.nullif(col, F.lit(""))

@@ -13,12 +13,10 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paperlake.operators import analytics, models, quality
 from paperlake.operators.report import metrics_report
 from paperlake.plans.ingest import ExtractionSpec, LoadResult, ingest_batch
-from paperlake.schemas import BRONZE_WORKS
 from paperlake.sources.files import write_report
 from paperlake.sources.warehouse import Warehouse
 
@@ -131,12 +129,3 @@ def run_full_load(
     report = metrics_report(tables, warehouse.ledger(), generated_at)
     path = write_report(report, warehouse.batch_path("reports", batch_id))
     return FullLoadResult(load, 0, True, path)
-
-
-def read_bronze(spark, path: str) -> DataFrame:
-    """A keyed work table stored as Parquet, read with the declared schema."""
-    return spark.read.schema(BRONZE_WORKS).parquet(path)
-
-
-def failed_check_rows(suite: DataFrame) -> DataFrame:
-    return suite.where(F.col("failures") > 0)

@@ -34,7 +34,8 @@ class Warehouse:
     """Layer tables, versioned keyed tables and the run log under ``root``.
 
     ``initial`` maps a versioned table name to the DataFrame it holds before
-    the first successful load (for example an existing work table).
+    the first successful load (for example an existing work table), and may
+    hold ``run_events``, an existing run log that the ledger includes.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame] | None = None):
@@ -102,13 +103,17 @@ class Warehouse:
         self.spark.createDataFrame(rows, RUN_EVENTS).coalesce(1).write.mode("errorifexists").parquet(path)
 
     def events(self) -> DataFrame:
+        """Every logged event: the initial run log, if given, then this warehouse's own."""
         path = self.table_path("run_events")
         try:
-            return self.spark.read.schema(RUN_EVENTS).parquet(f"{path}/*")
+            own = self.spark.read.schema(RUN_EVENTS).parquet(f"{path}/*")
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], RUN_EVENTS)
-            raise
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            own = self.spark.createDataFrame([], RUN_EVENTS)
+        if "run_events" in self.initial:
+            return self.initial["run_events"].select(*RUN_EVENTS.fieldNames()).unionByName(own)
+        return own
 
     def ledger(self) -> DataFrame:
         return run_ledger(self.events())
