@@ -133,55 +133,67 @@ def select_source_fields(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- normalisation ------------------------------------------------------
 def normalize_doi(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's DOI stripped and lower-cased; null when absent, null or blank."""
     return normalize.normalize_doi(records(spark, root)).select("line_id", "doi")
 
 
 def first_value(spark: SparkSession, root: str) -> DataFrame:
+    """Element 0 of each record's title and container-title lists, stripped."""
     return normalize.first_value(records(spark, root)).select("line_id", "title_first", "venue_first")
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's title, venue and publisher after reference decoding and tag and space clean-up."""
     return normalize.clean_fields(records(spark, root)).select("line_id", "title", "venue", "publisher")
 
 
 def resolve_publication_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's publication date from the first date field that has parts."""
     return normalize.resolve_publication_date(records(spark, root)).select("line_id", "published_date")
 
 
 def normalize_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's authors as ordered (given, family, orcid) with cleaned names."""
     return normalize.normalize_authors(records(spark, root)).select("line_id", "authors")
 
 
 def record_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's stable key: its DOI, else a hash of title, publisher and date."""
     return works(spark, root).select("line_id", "source_record_key")
 
 
 def default_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's citation and reference counts as integers (missing is 0, bad text null)."""
     return normalize.default_counts(records(spark, root)).select("line_id", "citation_count", "reference_count")
 
 
 def preserve_source_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's work type, URL, index-time text, subjects and payload."""
     return normalize.preserve_source_fields(records(spark, root)).select(
         "line_id", "work_type", "source_url", "indexed_at", "subjects", "raw_payload"
     )
 
 
 def normalize_works(spark: SparkSession, root: str) -> DataFrame:
+    """Every record flattened into the fourteen work columns."""
     return works(spark, root).select("line_id", *normalize.NORMALIZED_COLUMNS)
 
 
 def stamp_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Every normalised record with typed index time, batch id and load time."""
     return stamped(spark, root).select("line_id", "published_date", "indexed_at", "ingested_at", "batch_id")
 
 
 # ---- selection --------------------------------------------------------------
 def filter_publication_window(spark: SparkSession, root: str) -> DataFrame:
+    """Journal articles published 2020 to 2025, undated ones passed on."""
     work_type, start, end = WINDOW
     kept = selection.filter_publication_window(works(spark, root), start, end, work_type)
     return kept.select("line_id", "source_record_key", "work_type", "published_date")
 
 
 def search_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose title holds every word of the query 'Federated  Learning'."""
     return selection.search_titles(works(spark, root), TITLE_QUERY).select("line_id", "source_record_key", "title")
 
 
@@ -199,16 +211,19 @@ def filter_since_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def take_oldest(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 oldest-indexed records, ties broken by key then arrival."""
     top = selection.take_oldest(stamped(spark, root), OLDEST_N)
     return top.select(F.col("rank").cast("int"), "line_id", "source_record_key", "indexed_at")
 
 
 # ---- incremental ----------------------------------------------------------
 def extraction_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each extraction spec's state key."""
     return incremental.extraction_key(specs_of(spark, root)).select("spec_id", "state_key")
 
 
 def lookup_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Each extraction spec's saved watermark and load mode."""
     looked = incremental.lookup_watermark(specs_of(spark, root), state_of(spark, root))
     return looked.select("spec_id", "state_key", "watermark", "watermark_at", "mode")
 
@@ -250,6 +265,7 @@ def upsert_works(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Inserted and updated line counts of loading every record line into raw_works."""
     return incremental.upsert_counts(bronze_of(spark, root), stamped(spark, root))
 
 
@@ -261,6 +277,7 @@ def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One ledger row per load run of the run log."""
     return incremental.run_ledger(events_of(spark, root))
 
 
@@ -334,43 +351,53 @@ def run_full_load(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- models ---------------------------------------------------------------------
 def valid_works(spark: SparkSession, root: str) -> DataFrame:
+    """raw_works rows that pass validation, normalised."""
     return silver(spark, root)
 
 
 def quarantine_works(spark: SparkSession, root: str) -> DataFrame:
+    """raw_works rows that fail validation, with every failed rule."""
     return quarantine(spark, root)
 
 
 def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per failed rule."""
     return models.quarantine_reason_counts(quarantine(spark, root))
 
 
 def explode_authors(spark: SparkSession, root: str) -> DataFrame:
+    """One row per named author position of the valid works."""
     return models.explode_authors(silver(spark, root))
 
 
 def venues(spark: SparkSession, root: str) -> DataFrame:
+    """One row per exact venue and publisher of the valid works."""
     return models.venues(silver(spark, root))
 
 
 # ---- analytics ----------------------------------------------------------------
 def papers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Valid works, citations and mean citations per month."""
     return analytics.papers_by_month(silver(spark, root))
 
 
 def publisher_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every publisher of valid works, ranked."""
     return analytics.publisher_ranking(silver(spark, root))
 
 
 def citation_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """One row of citation statistics over the valid works."""
     return analytics.citation_metrics(silver(spark, root))
 
 
 def match_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Valid works paired with the dictionary keywords their titles contain."""
     return analytics.match_topics(silver(spark, root), topics_of(spark, root))
 
 
 def topic_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Matching papers and citations per month and topic."""
     return analytics.topic_trends(analytics.match_topics(silver(spark, root), topics_of(spark, root)))
 
 
@@ -392,14 +419,17 @@ def late_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- checks ---------------------------------------------------------------------
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """raw_works rows with a null DOI, title, date or citation count."""
     return quality.check_not_null(bronze_of(spark, root), NOT_NULL_COLUMNS)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised DOIs held by more than one valid work."""
     return quality.check_unique(silver(spark, root), "doi")
 
 
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Author rows without a valid parent work."""
     works_ = silver(spark, root)
     return quality.check_relationship(
         models.explode_authors(works_), "source_record_key", works_, "source_record_key", child_id="author_record_id"
@@ -407,47 +437,58 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_duplicate_dois(spark: SparkSession, root: str) -> DataFrame:
+    """Stored DOIs held by more than one raw_works row."""
     return quality.check_duplicate_dois(bronze_of(spark, root))
 
 
 def check_nonnegative(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rows with a negative count, sum or mean."""
     return quality.check_nonnegative(analytics.papers_by_month(silver(spark, root)))
 
 
 def check_not_in_future(spark: SparkSession, root: str) -> DataFrame:
+    """Valid works dated after the build day."""
     return quality.check_not_in_future(silver(spark, root), AS_OF)
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The 29 data checks over the tables built from raw_works."""
     return quality.quality_suite(derived(spark, root), AS_OF)
 
 
 # ---- report -------------------------------------------------------------------
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the layer tables built from raw_works."""
     return report.layer_counts(derived(spark, root))
 
 
 def publication_window(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest valid publication date."""
     return report.publication_window(silver(spark, root))
 
 
 def top_publishers(spark: SparkSession, root: str) -> DataFrame:
+    """The first five publishers of the ranking."""
     return report.top_publishers(analytics.publisher_ranking(silver(spark, root)))
 
 
 def topic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct matching papers per topic."""
     return report.topic_totals(topic_trends(spark, root))
 
 
 def latest_ingestion(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently started run of the run log."""
     return report.latest_ingestion(incremental.run_ledger(events_of(spark, root)))
 
 
 def metrics_report(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row metrics report over raw_works, the dictionary and the run log."""
     return report.metrics_report(derived(spark, root), incremental.run_ledger(events_of(spark, root)), GENERATED_AT)
 
 
 def inspect_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined works as a person reviews them."""
     return report.inspect_quarantine(quarantine(spark, root))
 
 
