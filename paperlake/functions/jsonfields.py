@@ -37,12 +37,11 @@ def parse_record(payload: Column) -> Column:
     object. Trailing text can begin with ``]`` or with ``}`` but not both,
     so only a payload with nothing after its value passes both.
     """
-    parsed = F.try_parse_json(payload)
     is_object = payload.rlike(_JSON_WS_THEN_OBJECT)
     as_array = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
     as_member = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), payload, F.lit("}"))))
-    ok = parsed.isNotNull() & is_object & (as_array == 1) & (as_member == 1)
-    return F.when(ok, parsed)
+    # A failed parse is already null, so the parse appears once in the expression.
+    return F.when(is_object & (as_array == 1) & (as_member == 1), F.try_parse_json(payload))
 
 
 def member(v: Column, *members: str | int) -> Column:
