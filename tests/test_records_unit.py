@@ -201,3 +201,24 @@ def test_source_fields_projection(spark):
     assert row.online_parts is None
     assert row.citations == 12 and row.references is None
     assert [tuple(a) for a in row.authors] == [("G", None, "o")]
+
+
+def test_instants_read_as_utc_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from paperlake.functions.dates import iso_offset_text, iso_utc_seconds, parse_instant, parse_utc_instant
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([("2025-01-02T03:04:05Z",), ("2025-06-17T03:28:24",), ("2025-06-16T14:06:30.250Z",)], "t string")
+        rows = df.select(
+            iso_utc_seconds(parse_utc_instant(F.col("t"))).alias("a"), iso_offset_text(parse_instant(F.col("t"))).alias("b")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in rows] == [
+        ("2025-01-02T03:04:05Z", "2025-01-02T03:04:05+00:00"),
+        ("2025-06-17T03:28:24Z", "2025-06-17T03:28:24+00:00"),
+        ("2025-06-16T14:06:30Z", "2025-06-16T14:06:30.250000+00:00"),
+    ]
