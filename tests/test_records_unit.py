@@ -26,6 +26,7 @@ def normalized(spark, records):
 
 
 def test_record_detection(spark):
+    # Deliberately broken lines, made up for the test: BOM, NaN, repeated names, trailing text.
     payloads = [
         '{"DOI": "10.1/a"}',
         ' \t{"DOI": "10.1/b"}\r\n',
@@ -144,6 +145,7 @@ def test_first_value_and_doi_forms(spark):
 
 
 def test_authors(spark):
+    # Names and the ORCID link are made up for the test.
     rec = {
         "DOI": "10.1/g",
         "author": [

@@ -86,6 +86,7 @@ def test_archive_is_never_overwritten(spark, warehouse):
 
 
 def test_replay_counts_per_file(spark, warehouse):
+    # Files, DOIs and the broken lines are made up for the test.
     files = {
         "f1": (datetime(2026, 6, 1), [rec("10.1/a", "2025-01-01T00:00:00Z"), rec("10.1/a", "2025-01-02T00:00:00Z"), "not json"]),
         "f2": (datetime(2026, 6, 2), [rec("10.1/a", "2024-01-01T00:00:00Z"), rec("10.1/b", "2025-01-01T00:00:00Z")]),
