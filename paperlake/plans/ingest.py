@@ -20,9 +20,10 @@ Only scalars (the watermark, three counts) reach the Spark driver.
 
 from __future__ import annotations
 
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,12 @@ class ExtractionSpec:
         )
 
 
+def new_batch_id(now: datetime | None = None) -> str:
+    """A load's batch id: UTC 'YYYYMMDDTHHMMSSZ', '_', and 8 random hex digits."""
+    at = (now or utc_now()).astimezone(timezone.utc)
+    return f"{at.strftime('%Y%m%dT%H%M%SZ')}_{secrets.token_hex(4)}"
+
+
 def state_key_for(spark, spec: ExtractionSpec) -> str:
     """The spec's state key, computed by the same expression as ``extraction_key``."""
     row = spark.range(1).select(

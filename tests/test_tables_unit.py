@@ -282,3 +282,18 @@ def test_report_on_empty_tables(spark):
     assert row.bronze_records == 0 and row.top_publishers == [] and row.topic_totals == []
     assert row.latest_ingestion is None and row.publication_window["from"] is None
     assert row.citation_metrics["paper_count"] == 0
+
+
+def test_batch_ids_and_default_dictionary(spark):
+    import re
+
+    from paperlake.plans.ingest import new_batch_id
+    from paperlake.sources.files import default_topic_dictionary
+
+    ids = {new_batch_id(datetime(2026, 7, 1, 12, 30, 5).astimezone()) for _ in range(20)}
+    assert len(ids) == 20 and all(re.fullmatch(r"\d{8}T\d{6}Z_[0-9a-f]{8}", i) for i in ids)
+    topics = default_topic_dictionary(spark)
+    assert topics.count() == 9
+    b = bronze(spark, [work("m", title="Large Language Models for Robotics")])
+    matched = analytics.match_topics(models.valid_works(b, AS_OF), topics)
+    assert sorted(r.topic for r in matched.collect()) == ["Large Language Models", "Robotics"]
