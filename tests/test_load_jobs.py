@@ -129,3 +129,28 @@ def test_late_redeliveries_match_row_rules(spark, sf001):
             want.add(int(row.line_id))
     got = {r.line_id for r in catalog.late_redeliveries(spark, sf001).collect()}
     assert got == want and want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_replay_archive_matches_row_rules(spark, data_dir, scale):
+    root = str(data_dir / scale)
+    lines = pd.read_parquet(f"{root}/work_lines.parquet").sort_values(["landed_at", "file_name", "line_no"])
+    # Keys held before each file: a file is one batch, so repeats inside it do not see each other.
+    seen, counts, last, current, pending = set(), {}, {}, None, set()
+    for row in lines.itertuples():
+        if row.file_name != current:
+            seen |= pending
+            current, pending = row.file_name, set()
+        c = counts.setdefault(row.file_name, [0, 0, 0, 0])
+        rec = P.parse_record(row.payload)
+        if rec is None:
+            c[3] += 1
+            continue
+        key = P.normalize(rec, row.payload)["source_record_key"]
+        c[0] += 1
+        c[2 if key in seen else 1] += 1
+        pending.add(key)
+        last[key] = row.line_id
+    got = {r.file_name: list(r)[1:] for r in catalog.replay_archive(spark, root).collect()}
+    assert got == counts
+    assert len(last) > 0
