@@ -130,10 +130,11 @@ def prepare_batch(lines: DataFrame, batch_id: str, ingested_at) -> DataFrame:
     """Every landed line parsed, normalised and stamped, with ``is_record``.
 
     Non-record lines carry null work columns and ``is_record`` false, so one
-    pass over the payloads yields both the records and the rejects.
+    pass over the payloads yields both the records and the rejects. The line
+    text is kept once, as ``raw_payload``.
     """
     parsed = parsed_lines(lines).withColumn("is_record", F.col("record").isNotNull())
-    works = normalize_works(parsed, keep=["line_id", "landed_at", "file_name", "line_no", "payload", "is_record"])
+    works = normalize_works(parsed, keep=["line_id", "landed_at", "file_name", "line_no", "is_record"])
     return stamp_batch(works, batch_id, ingested_at)
 
 
@@ -143,7 +144,9 @@ def stage_batch(lines: DataFrame, path: str, batch_id: str, ingested_at) -> tupl
     prepare_batch(lines, batch_id, ingested_at).write.mode("overwrite").parquet(path)
     staged = spark.read.parquet(path)
     records = staged.where(F.col("is_record")).drop("is_record")
-    rejects = staged.where(~F.col("is_record")).select("line_id", "file_name", "line_no", "landed_at", "payload")
+    rejects = staged.where(~F.col("is_record")).select(
+        "line_id", "file_name", "line_no", "landed_at", F.col("raw_payload").alias("payload")
+    )
     return records, rejects
 
 
@@ -190,7 +193,7 @@ def ingest_batch(
         selected.write.mode("overwrite").parquet(staging)
         selected = spark.read.parquet(staging)
 
-        archive_raw_batch(selected, f"{warehouse.root}/archive", batch_id)
+        archive_raw_batch(selected, f"{warehouse.root}/archive", batch_id, payload="raw_payload")
         if write_rejects and rejects is not None:
             rejects.drop("landed_at").write.mode("overwrite").parquet(warehouse.batch_path("rejects", batch_id))
 
