@@ -2,8 +2,8 @@
 
 All aggregates are partial-then-final hash aggregates; the only holistic one
 is the exact median, whose buffer grows with the number of distinct citation
-counts, which stays small. Topic matching joins works with the keyword
-dictionary; the dictionary is broadcast only after its size is checked.
+counts, which stays small. Topic matching tests every title against the
+keyword dictionary, whose size is checked before it is inlined or broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.numbers import round2
 
-# A dictionary larger than this many rows is joined without a broadcast.
+# Dictionaries up to this many rows are compiled into literal LIKE tests.
+MAX_INLINE_KEYWORDS = 2_000
+# A larger dictionary up to this many rows is broadcast to a non-equi join.
 MAX_BROADCAST_KEYWORDS = 100_000
 
 
@@ -81,26 +83,56 @@ def _checked_broadcast(topics: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(topics) if size <= limit else topics
 
 
-def match_topics(works: DataFrame, topics: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
+def match_topics(
+    works: DataFrame,
+    topics: DataFrame,
+    max_inline: int = MAX_INLINE_KEYWORDS,
+    max_broadcast: int = MAX_BROADCAST_KEYWORDS,
+) -> DataFrame:
     """One row per (work, dictionary row) whose keyword occurs in the title, ignoring case.
 
     ``_`` in a keyword matches any one character and ``%`` any run; other
     characters, backslash included, match themselves. A null keyword matches
-    nothing; a repeated dictionary row gives repeated matches. The join has
-    no equality key, so the dictionary is broadcast to every task of the
-    works scan when it has at most ``max_broadcast`` rows.
+    nothing; a repeated dictionary row gives repeated matches.
+
+    A dictionary of at most ``max_inline`` rows (checked by counting) is
+    compiled into one literal ``LIKE`` test per row inside a narrow
+    projection of the works, so each pattern is compiled once and plain
+    keywords run as substring tests; the matched row numbers are exploded
+    and joined to the broadcast dictionary. A larger dictionary is joined
+    with a non-equi join, broadcast when it has at most ``max_broadcast``
+    rows.
     """
     dictionary = topics.where(F.col("keyword").isNotNull()).select(
         "topic", "keyword", keyword_pattern(F.col("keyword")).alias("_pattern")
     )
-    side = _checked_broadcast(dictionary, max_broadcast)
     w = works.select(
         "source_record_key",
         F.lower(F.col("title")).alias("_title"),
         F.trunc("published_date", "month").alias("publication_month"),
         "citation_count",
     )
-    matched = w.join(side, F.expr("_title LIKE _pattern"), "inner")
+    entries = dictionary.limit(max_inline + 1).collect()
+    if len(entries) <= max_inline:
+        if not entries:
+            return w.limit(0).select(
+                "source_record_key",
+                F.lit(None).cast("string").alias("topic"),
+                F.lit(None).cast("string").alias("keyword"),
+                "publication_month",
+                "citation_count",
+            )
+        hits = F.array_compact(
+            F.array(*[F.when(F.col("_title").like(e._pattern), F.lit(i)) for i, e in enumerate(entries)])
+        )
+        spark = works.sparkSession
+        numbered = spark.createDataFrame(
+            [(i, e.topic, e.keyword) for i, e in enumerate(entries)], "_entry int, topic string, keyword string"
+        )
+        matched = w.select("*", F.explode(hits).alias("_entry")).join(F.broadcast(numbered), "_entry")
+    else:
+        side = _checked_broadcast(dictionary, max_broadcast)
+        matched = w.join(side, F.expr("_title LIKE _pattern"), "inner")
     return matched.select("source_record_key", "topic", "keyword", "publication_month", "citation_count")
 
 

@@ -39,10 +39,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert small == large
 
 
-def test_topic_join_broadcasts_the_dictionary(spark, sf001):
-    plan = physical(analytics.match_topics(catalog.silver(spark, sf001), catalog.topics_of(spark, sf001)))
-    assert "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
-    assert "CartesianProduct" not in plan
+def test_topic_matching_inlines_a_small_dictionary(spark, sf001):
+    works, topics = catalog.silver(spark, sf001), catalog.topics_of(spark, sf001)
+    inline = analytics.match_topics(works, topics)
+    plan = physical(inline)
+    assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    joined = analytics.match_topics(works, topics, max_inline=1)
+    assert "BroadcastNestedLoopJoin" in physical(joined)
+    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
 
 
 def test_python_runs_only_for_reference_decoding(spark, sf001):
