@@ -1,0 +1,78 @@
+"""Generated lines and texts: Spark's record detection and cleaning agree with the plain rules.
+
+Every example is a whole batch of generated values, checked in one Spark job.
+"""
+
+from __future__ import annotations
+
+import json
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from paperlake.functions.text import clean_text, strip_ws
+from paperlake.sources import landed
+from paperlake.schemas import LANDED_LINES
+from tests import plain_rules as P
+
+SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+
+scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**20, 10**20), st.text(max_size=8))
+values = st.recursive(
+    scalars,
+    lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=3), inner, max_size=3)),
+    max_leaves=8,
+)
+objects = st.dictionaries(st.text(max_size=4), values, max_size=4)
+
+
+@st.composite
+def line(draw):
+    """A JSON object as text, sometimes spoiled (made up for the test)."""
+    text = json.dumps(draw(objects), ensure_ascii=draw(st.booleans()))
+    spoil = draw(st.sampled_from(["none", "space", "trailing", "second", "bom", "repeat", "cut", "nan", "array"]))
+    if spoil == "space":
+        text = draw(st.sampled_from([" ", "\t", "\r\n", "\n"])) + text + draw(st.sampled_from([" ", "\n", "\r\n", ""]))
+    elif spoil == "trailing":
+        text = text + draw(st.sampled_from([" x", "]", "}", ",1", "\x0c", " {}"]))
+    elif spoil == "second":
+        text = text + text
+    elif spoil == "bom":
+        text = "﻿" + text
+    elif spoil == "repeat" and text != "{}":
+        text = '{"dup": 1, "dup": 2, ' + text[1:]
+    elif spoil == "cut" and len(text) > 2:
+        text = text[: draw(st.integers(1, len(text) - 1))]
+    elif spoil == "nan":
+        text = '{"n": NaN}'
+    elif spoil == "array":
+        text = "[" + text + "]"
+    return text
+
+
+@SETTINGS
+@given(st.lists(line(), min_size=20, max_size=60))
+def test_record_detection_matches_plain_rules(spark, payloads):
+    rows = [(i + 1, "f", i + 1, None, p) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, LANDED_LINES)
+    got = {r.line_id for r in landed.record_lines(df).select("line_id").collect()}
+    want = {i + 1 for i, p in enumerate(payloads) if P.parse_record(p) is not None}
+    assert got == want
+
+
+pieces = st.sampled_from(
+    ["a", "Z", " ", "  ", "\t", "\n", " ", " ", "　", "\u001c", "\u001f", "\u0085", "​",
+     "&amp;", "&lt;b&gt;", "&nbsp;", "&#233;", "&#x41;", "&eacute", "&bogus;", "&", "<i>", "</i>", "<", ">",
+     "<a href='x'>", "é", "ß", "İ", "Σ"]
+)
+texts = st.lists(pieces, max_size=12).map("".join)
+
+
+@SETTINGS
+@given(st.lists(texts, min_size=20, max_size=60))
+def test_cleaning_matches_plain_rules(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: (r.c, r.s) for r in df.select("i", clean_text(F.col("v")).alias("c"), strip_ws(F.col("v")).alias("s")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == (P.clean(v), v.strip()), v
