@@ -30,6 +30,40 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(lines)
 
 
+# A landing with at most this many files has its per-file table broadcast.
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed JSON-lines files under ``path`` as landed lines.
+
+    ``file_name`` is the file's path and ``landed_at`` its modification
+    time. Lines are split on '\\n' only. ``line_id`` is the line's 1-based
+    rank in arrival order (landing time, file, position) and ``line_no`` its
+    1-based number within the file. Inside one file split, lines are read in
+    order and ``monotonically_increasing_id`` grows with them, so (split
+    start, that id) orders a file's lines; the global rank is computed
+    without one task, and each file's first rank comes from a per-file
+    aggregate, so a very large file is never a single group.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    lines = raw.select(
+        F.col("value").alias("payload"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        position.alias("_position"),
+    )
+    order = [F.col(c).asc() for c in ("landed_at", "file_name", "_split", "_position")]
+    ranked = with_global_rank(lines, order, "line_id")
+    first = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"))
+    if first.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
+        first = F.broadcast(first)
+    numbered = ranked.join(first, "file_name").withColumn("line_no", F.col("line_id") - F.col("_first") + 1)
+    return numbered.select(*LINE_COLUMNS)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -224,3 +224,30 @@ def test_instants_read_as_utc_in_any_session_zone(spark):
         ("2025-06-17T03:28:24Z", "2025-06-17T03:28:24+00:00"),
         ("2025-06-16T14:06:30Z", "2025-06-16T14:06:30.250000+00:00"),
     ]
+
+
+def test_read_landed_files_numbers_lines_per_file(spark):
+    import os
+    import tempfile
+
+    # Landing files made up for the test; the second lands first.
+    root = tempfile.mkdtemp(prefix="paperlake-landing-")
+    files = {"b/late.jsonl": (2_000_000_000, ['{"DOI": "x"}', "not json", '{"DOI": "y"}']),
+             "a/early.jsonl": (1_900_000_000, ['{"DOI": "z"}', "", '{"DOI": "w"}\r'])}
+    for name, (mtime, lines) in files.items():
+        full = os.path.join(root, name)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(lines) + "\n")
+        os.utime(full, (mtime, mtime))
+    rows = sorted(landed.read_landed_files(spark, root).collect(), key=lambda r: r.line_id)
+    got = [(r.line_id, r.file_name.rsplit("/", 1)[-1], r.line_no, r.payload) for r in rows]
+    assert got == [
+        (1, "early.jsonl", 1, '{"DOI": "z"}'),
+        (2, "early.jsonl", 2, ""),
+        (3, "early.jsonl", 3, '{"DOI": "w"}\r'),
+        (4, "late.jsonl", 1, '{"DOI": "x"}'),
+        (5, "late.jsonl", 2, "not json"),
+        (6, "late.jsonl", 3, '{"DOI": "y"}'),
+    ]
+    assert {r.line_id for r in landed.record_lines(landed.read_landed_files(spark, root)).collect()} == {1, 3, 4, 6}
