@@ -40,23 +40,47 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     ``file_name`` is the file's path and ``landed_at`` its modification
     time. Lines are split on '\\n' only. ``line_id`` is the line's 1-based
     rank in arrival order (landing time, file, position) and ``line_no`` its
-    1-based number within the file. Inside one file split, lines are read in
-    order and ``monotonically_increasing_id`` grows with them, so (split
-    start, that id) orders a file's lines; the global rank is computed
-    without one task, and each file's first rank comes from a per-file
-    aggregate, so a very large file is never a single group.
+    1-based number within the file.
     """
     raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    lines = raw.select(
+    return number_lines(with_file_positions(file_columns(raw)))
+
+
+def file_columns(raw: DataFrame) -> DataFrame:
+    """Text-source rows as payload, file name, landing time and split start.
+
+    Works on a batch or a streaming text source; the file facts come from
+    the source's ``_metadata`` column.
+    """
+    return raw.select(
         F.col("value").alias("payload"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("_split"),
-        position.alias("_position"),
     )
+
+
+def with_file_positions(lines: DataFrame) -> DataFrame:
+    """Add ``_position``, which orders the lines of one file split.
+
+    Inside one split, lines are read in order and
+    ``monotonically_increasing_id`` grows with them, so (split start,
+    position) orders a file's lines. Must be applied to rows still in their
+    scan partitions, before any shuffle.
+    """
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return lines.withColumn("_position", position)
+
+
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Landed lines from positioned rows: ``line_id`` by arrival, ``line_no`` within the file.
+
+    The global rank is computed without one task, and each file's first
+    rank comes from a per-file aggregate, so a very large file is never a
+    single group.
+    """
     order = [F.col(c).asc() for c in ("landed_at", "file_name", "_split", "_position")]
-    ranked = with_global_rank(lines, order, "line_id")
+    ranked = with_global_rank(positioned, order, "line_id")
     first = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"))
     if first.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
         first = F.broadcast(first)
