@@ -1,2 +1,15 @@
--- Author rows whose work key has no valid work (none when derived from the same works).
-select null::varchar as author_record_id, null::varchar as source_record_key where false
+-- Author rows of the valid works whose work key no valid work holds.
+with silver as (
+    select source_record_key, authors from raw_works
+    where doi is not null and title is not null and trim(title) <> '' and published_date is not null
+      and year(published_date) between 1900 and 2026 and citation_count >= 0 and reference_count >= 0
+),
+authors as (
+    select md5(source_record_key || '|' || pos::varchar) as author_record_id, source_record_key
+    from silver, unnest(generate_series(1, len(authors))) as t(pos)
+    where len(authors) > 0 and (authors[pos].given is not null or authors[pos].family is not null)
+)
+select a.author_record_id, a.source_record_key
+from authors a
+where a.source_record_key is not null
+  and not exists (select 1 from silver s where s.source_record_key = a.source_record_key)
