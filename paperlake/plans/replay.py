@@ -5,8 +5,8 @@ result is the same when computed at once: a line of file f updates when its
 key already arrived in a file landed before f, and inserts otherwise; and
 the final table is the upsert of all records into an empty table, last
 arrival winning. So per-file counts come from each key's first file, found
-with a partial aggregate, and the ledger gets one run per file in one
-append.
+with partial aggregates and joined on the unique (key, file) pair, and the
+ledger gets one run per file in one append.
 """
 
 from __future__ import annotations
@@ -28,25 +28,31 @@ def replay_counts(records: DataFrame, rejects: DataFrame) -> DataFrame:
     """Per landed file: records, inserted, updated and rejected lines.
 
     ``records`` holds (file_name, landed_at, source_record_key) per record
-    line; ``rejects`` (file_name, landed_at) per non-record line.
+    line; ``rejects`` (file_name, landed_at) per non-record line. A line
+    inserts when its file is its key's first file. The lines per (key, file)
+    and each key's first file come from partial aggregates; the two meet in
+    a join on the unique (key, file) pair, so a key found in many files is
+    never one join group.
     """
     per_key_file = records.groupBy("source_record_key", "landed_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
     first_file = per_key_file.groupBy("source_record_key").agg(F.min(F.struct("landed_at", "file_name")).alias("first"))
-    tagged = per_key_file.join(first_file, "source_record_key")
-    is_first = (F.col("first.landed_at") == F.col("landed_at")) & (F.col("first.file_name") == F.col("file_name"))
-    per_file = tagged.groupBy("file_name", "landed_at").agg(
-        F.sum("n").cast("bigint").alias("records"),
-        F.sum(F.when(is_first, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("inserted"),
-        F.sum(F.when(~is_first, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("updated"),
+    firsts = first_file.select("source_record_key", F.col("first.landed_at").alias("landed_at"), F.col("first.file_name").alias("file_name"))
+    inserted = (
+        per_key_file.join(firsts, ["source_record_key", "landed_at", "file_name"])
+        .groupBy("file_name", "landed_at")
+        .agg(F.sum("n").cast("bigint").alias("inserted"))
     )
+    per_file = per_key_file.groupBy("file_name", "landed_at").agg(F.sum("n").cast("bigint").alias("records"))
     rejected = rejects.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rejected"))
-    files = per_file.join(rejected, ["file_name", "landed_at"], "full")
+    files = per_file.join(inserted, ["file_name", "landed_at"], "left").join(rejected, ["file_name", "landed_at"], "full")
+    records_n = F.coalesce("records", F.lit(0)).cast("bigint")
+    inserted_n = F.coalesce("inserted", F.lit(0)).cast("bigint")
     return files.select(
         "file_name",
         "landed_at",
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
-        F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"),
+        records_n.alias("records"),
+        inserted_n.alias("inserted"),
+        (records_n - inserted_n).alias("updated"),
         F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
     )
 
