@@ -32,6 +32,8 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 # A landing with at most this many files has its per-file table broadcast.
 MAX_BROADCAST_FILES = 1_000_000
+# Beyond that, files with more lines than this are broadcast on their own.
+HOT_FILE_ROWS = 5_000_000
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -72,20 +74,31 @@ def with_file_positions(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_position", position)
 
 
-def number_lines(positioned: DataFrame) -> DataFrame:
+def number_lines(
+    positioned: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES, hot_file_rows: int = HOT_FILE_ROWS
+) -> DataFrame:
     """Landed lines from positioned rows: ``line_id`` by arrival, ``line_no`` within the file.
 
     The global rank is computed without one task, and each file's first
-    rank comes from a per-file aggregate, so a very large file is never a
-    single group.
+    rank comes from a per-file aggregate. The per-file table is broadcast
+    when it has at most ``max_broadcast_files`` rows. Otherwise files with
+    more than ``hot_file_rows`` lines, of which there are at most
+    total/``hot_file_rows``, are broadcast (after a count check) and the
+    rest are joined by file name, so no join group exceeds
+    ``hot_file_rows`` lines.
     """
     order = [F.col(c).asc() for c in ("landed_at", "file_name", "_split", "_position")]
     ranked = with_global_rank(positioned, order, "line_id")
-    first = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"))
-    if first.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-        first = F.broadcast(first)
-    numbered = ranked.join(first, "file_name").withColumn("line_no", F.col("line_id") - F.col("_first") + 1)
-    return numbered.select(*LINE_COLUMNS)
+    files = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    if files.limit(max_broadcast_files + 1).count() <= max_broadcast_files:
+        numbered = ranked.join(F.broadcast(files.select("file_name", "_first")), "file_name")
+    else:
+        hot = files.where(F.col("_lines") > hot_file_rows).select("file_name", "_first")
+        cold = files.where(F.col("_lines") <= hot_file_rows).select("file_name", "_first")
+        if hot.limit(max_broadcast_files + 1).count() <= max_broadcast_files:
+            hot = F.broadcast(hot)
+        numbered = ranked.join(hot, "file_name").unionByName(ranked.join(cold, "file_name"))
+    return numbered.withColumn("line_no", F.col("line_id") - F.col("_first") + 1).select(*LINE_COLUMNS)
 
 
 def spread(df: DataFrame) -> DataFrame:

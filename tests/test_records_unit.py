@@ -251,3 +251,17 @@ def test_read_landed_files_numbers_lines_per_file(spark):
         (6, "late.jsonl", 3, '{"DOI": "y"}'),
     ]
     assert {r.line_id for r in landed.record_lines(landed.read_landed_files(spark, root)).collect()} == {1, 3, 4, 6}
+
+
+def test_line_numbers_when_files_are_split_into_hot_and_cold(spark):
+    from pyspark.sql import functions as F
+
+    # Two files made up for the test: one large ("hot") and one small.
+    rows = [("h", 0, 0, i) for i in range(30)] + [("c", 0, 0, i) for i in range(3)]
+    df = spark.createDataFrame(rows, "file_name string, _split long, landed_at_s long, _position long")
+    df = df.withColumn("landed_at", F.timestamp_seconds(F.when(F.col("file_name") == "c", 1).otherwise(2)))
+    df = df.withColumn("payload", F.concat(F.col("file_name"), F.col("_position").cast("string"))).drop("landed_at_s")
+    plain = {r.payload: (r.line_id, r.line_no) for r in landed.number_lines(df).collect()}
+    split = {r.payload: (r.line_id, r.line_no) for r in landed.number_lines(df, max_broadcast_files=1, hot_file_rows=10).collect()}
+    assert plain == split
+    assert plain["c0"] == (1, 1) and plain["c2"] == (3, 3) and plain["h0"] == (4, 1) and plain["h29"] == (33, 30)
