@@ -31,7 +31,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 # A landing with at most this many files has its per-file table broadcast.
-MAX_BROADCAST_FILES = 1_000_000
+MAX_BROADCAST_FILES = 200_000
 # Beyond that, files with more lines than this are broadcast on their own.
 HOT_FILE_ROWS = 5_000_000
 
