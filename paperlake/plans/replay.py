@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paperlake.operators.incremental import upsert
 from paperlake.plans.ingest import stage_batch
 from paperlake.schemas import BRONZE_COLUMNS, BRONZE_WORKS, RUN_EVENTS
-from paperlake.sources.warehouse import Warehouse
+from paperlake.sources.warehouse import Warehouse, utc_now
 
 ARRIVAL = ["landed_at", "file_name", "line_no"]
 
@@ -78,7 +78,8 @@ def replay_archive(warehouse: Warehouse, lines: DataFrame, ingested_at: datetime
     final = upsert(empty, works.select(*BRONZE_COLUMNS, *ARRIVAL, "line_id"), order=ARRIVAL, columns=BRONZE_COLUMNS)
     warehouse.write_version(final, "raw_works", run_id)
 
-    at = F.lit(ingested_at).cast("timestamp")
+    # Events carry the real clock, so they sort before the run's own success event.
+    at = F.lit(utc_now())
     base = counts.select("file_name", "landed_at", "records", "inserted", "updated")
     starts = base.select(
         F.lit(None).cast("bigint").alias("event_id"),
