@@ -154,3 +154,14 @@ def test_replay_archive_matches_row_rules(spark, data_dir, scale):
     got = {r.file_name: list(r)[1:] for r in catalog.replay_archive(spark, root).collect()}
     assert got == counts
     assert len(last) > 0
+
+
+def test_full_refresh_ignores_the_saved_watermark(spark, sf001):
+    specs, state, known = _inputs(sf001)
+    spec = specs[specs.spec_id == 9].to_dict("records")[0]
+    assert spec["full_refresh"]
+    _, mode, mark, fetched, inserted, updated, new_mark = expected_load(sf001, spec, state, known)
+    (row,) = catalog.full_refresh_ingest(spark, sf001).collect()
+    assert (row.batch_id, row.mode, row.watermark_used) == ("b-2026-07-01-full", "full", None)
+    assert (row.fetched, row.inserted, row.updated, row.new_watermark) == (fetched, inserted, updated, new_mark)
+    assert mode == "full" and mark is None
