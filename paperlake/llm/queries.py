@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paperlake.llm.language_id import identify_languages, learn_dictionaries
 from paperlake.llm.mixing import mix_sources, repeating_weights, word_count
+from paperlake.llm.ngram_join import ngram_components
 from paperlake.llm.quality_rules import judge_documents
 from paperlake.llm.repeated_passages import remove_repeated_passages
 from paperlake.llm.resharding import reshard, shard_of_source
@@ -58,3 +59,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", held_out)
     dictionaries = learn_dictionaries(docs.where(~F.col("held_out")))
     return identify_languages(docs.drop("lang"), dictionaries).drop("text")
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents with the smallest id they reach over links of 85 % similarity on four-word shingles."""
+    return ngram_components(_documents(spark, sf_dir), size=4, percent=85)
