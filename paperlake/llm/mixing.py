@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlake.llm.running_sums import with_sum_before
+from paperlake.llm.running_sums import random_key, with_sum_before
 
 WORD = r"[^\x20\x09-\x0D]+"
 MIX_COLUMNS = ["size", "source_size", "target", "taken"]
@@ -70,7 +70,7 @@ def mix_sources(df: DataFrame, targets_of, seed: int = 17) -> DataFrame:
     df = df.drop("source_size", "target", "taken").withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
     targets = targets_of(df.groupBy("source").agg(F.sum("size").alias("source_size")))
     group = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("mix_group")
-    rows = df.select("*", group, F.xxhash64(F.lit(seed), "doc_id").alias("mix_key"))
+    rows = df.select("*", group, random_key(seed, "doc_id").alias("mix_key"))
     placed = with_sum_before(rows, "mix_group", "mix_key", "size", "mix_before", "doc_id", "size")
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))

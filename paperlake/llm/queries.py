@@ -7,12 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.llm.decontamination import find_benchmark_items
 from paperlake.llm.language_id import identify_languages, learn_dictionaries
+from paperlake.llm.license_scan import scan_licenses
+from paperlake.llm.line_templates import drop_template_lines
 from paperlake.llm.mixing import mix_sources, repeating_weights, word_count
 from paperlake.llm.ngram_join import ngram_components
 from paperlake.llm.quality_rules import judge_documents
 from paperlake.llm.repeated_passages import remove_repeated_passages
-from paperlake.llm.resharding import reshard, shard_of_source
+from paperlake.llm.resharding import reshard, shard_of_source, stored_size
+from paperlake.llm.secret_scan import find_candidates, label_findings, scan_secrets, train_filter
+from paperlake.session import shared_dir_for
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,18 +38,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def equal_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forty shards of equal bytes, made from shards that hold whole sources."""
-    docs = _documents(spark, sf_dir).select("doc_id", "text", "source")
-    placed = reshard(docs, shard_of_source("source", 40), old_shards=40, new_shards=40)
-    return placed.select(
-        "doc_id",
-        "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
-        F.col("slot").cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"),
-        "old_shard",
-    )
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    docs = _documents(spark, sf_dir).select("doc_id", stored_size("text").alias("size"), checksum, shard_of_source("source", 40).alias("old_shard"))
+    placed = reshard(docs, old_shards=40, new_shards=40)
+    law, none = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", F.col("slot").cast("long").alias("slot"), none, "old_shard")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,3 +62,25 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents with the smallest id they reach over links of 85 % similarity on four-word shingles."""
     return ngram_components(_documents(spark, sf_dir), size=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, also with exchanged numbers or names."""
+    return find_benchmark_items(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in documents, after a forest trained on findings labelled by form has removed false positives."""
+    shared_dir_for(spark)
+    candidates = find_candidates(_documents(spark, sf_dir)).checkpoint()
+    return scan_secrets(candidates, train_filter(label_findings(candidates)))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices in documents."""
+    return scan_licenses(_documents(spark, sf_dir))
+
+
+def lines_without_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the lines whose template recurs across documents."""
+    return drop_template_lines(_documents(spark, sf_dir))

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.running_sums import with_sum_before
+from paperlake.llm.running_sums import random_key, with_sum_before
 
 ROW_OVERHEAD = 16
 LARGE = 100  # a document over this part of a shard stays where it is, if it can
 
 
+def stored_size(text: str) -> Column:
+    """Bytes that a document takes: its text in UTF-8 and 16 more; a null text has none."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD
+
+
 def shard_of_source(source: str, shards: int) -> Column:
     """The shard of a layout that keeps each source in one shard."""
     return F.pmod(F.crc32(F.coalesce(source, F.lit(""))), F.lit(shards)).cast("int")
@@ -48,38 +54,50 @@ def plan_transfers(old_sizes: Sequence[int], capacities: Sequence[int]) -> list[
     return flows
 
 
-def reshard(df: DataFrame, old_shard: Column, old_shards: int, new_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``size``, ``old_shard``, ``shard`` and ``slot`` for a layout of ``new_shards`` equal shards.
+def reshard(df: DataFrame, old_shards: int, new_shards: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` for a layout of ``new_shards`` equal shards.
 
-    ``old_shard`` numbers the present shards from 0. A document weighs the UTF-8
-    bytes of its text plus 16. The flow between shards is solved over shard
-    sizes alone; in each old shard the documents, in hash order, are cut where
-    its flows end. Documents over a hundredth of a shard come first, so that the
-    cuts fall between small ones. Shards differ by less than a small document
-    for each flow that enters them, however skewed the old ones were.
+    ``df`` has ``doc_id``, ``size`` (bytes) and ``old_shard``, the present shard
+    from 0 to ``old_shards`` - 1. The flow between shards is solved over shard
+    sizes alone. In each old shard the documents have a hash order, which is
+    cut where its flows end; documents over a hundredth of a shard come first,
+    so that cuts fall between small ones. The cuts are a few keys per shard, so
+    that rows are placed where they are read and only move to get their slot.
+    Shards differ by about a small document for each flow that enters them,
+    however uneven the old ones were. ``slot`` numbers the rows of a shard from
+    0 in hash order.
 
-    ``slot`` numbers the rows of a shard from 0 in hash order. Null texts weigh
-    16; a null old shard counts as shard 0; equal ids are placed row by row.
-    Input columns with the added names are replaced. An empty table stays empty.
+    A null size counts as 0, a null old shard as shard 0. Equal ids stay
+    together. Input columns named ``shard`` or ``slot`` are replaced. An empty
+    table stays empty.
     """
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + ROW_OVERHEAD
-    sized = df.withColumn("old_shard", F.coalesce(old_shard, F.lit(0)).cast("int")).drop("shard", "slot")
-    sized = sized.withColumn("size", size).withColumn("shard_key", F.xxhash64(F.lit(29), id_col))
+    size, old = F.coalesce("size", F.lit(0)), F.coalesce("old_shard", F.lit(0)).cast("int")
+    df = df.drop("shard", "slot").withColumns({"size": size, "old_shard": old})
     sizes = [0] * old_shards
-    for row in sized.groupBy("old_shard").agg(F.sum("size").alias("bytes")).collect():
+    for row in df.groupBy("old_shard").agg(F.sum("size").alias("bytes")).collect():
         sizes[row.old_shard] = row.bytes
     total = sum(sizes)
     flows = plan_transfers(sizes, [total // new_shards + (i < total % new_shards) for i in range(new_shards)])
+
     large = F.col("size") * LARGE * new_shards > F.lit(total)
-    ordered = sized.withColumn("flow_key", F.when(large, F.shiftrightunsigned("shard_key", 12)).otherwise(F.col("shard_key")))
-    ordered = with_sum_before(ordered, "old_shard", "flow_key", "size", "bytes_before", id_col, "size")
-    cuts, to = {}, {}
-    for shard, parts in enumerate(flows):
-        ends = [sum(n for _, n in parts[: i + 1]) for i in range(len(parts))]
-        cuts[shard], to[shard] = ends[:-1], [new for new, _ in parts] or [0]
-    plan = df.sparkSession.createDataFrame([(s, cuts[s], to[s]) for s in range(old_shards)], "old_shard int, flow_ends array<long>, flow_to array<int>")
-    middle = F.col("bytes_before") + F.col("size") / 2
-    place = F.size(F.filter("flow_ends", lambda end: end <= middle))
-    placed = ordered.join(F.broadcast(plan), "old_shard").withColumn("shard", F.get("flow_to", place))
-    counted = with_sum_before(placed.withColumn("one", F.lit(1)), "shard", "shard_key", "one", "slot", id_col, "size")
-    return counted.drop("flow_ends", "flow_to", "bytes_before", "flow_key", "shard_key", "one")
+    key = random_key(29, "doc_id")
+    flow_key = F.when(large, F.shiftright(key, 12)).otherwise(key)
+    narrow = df.select("old_shard", "size", "doc_id", flow_key.alias("flow_key"))
+    before = with_sum_before(narrow, "old_shard", "flow_key", "size", "bytes_before", "doc_id", "size")
+    ends = df.sparkSession.createDataFrame(
+        [(shard, list(accumulate(n for _, n in parts))[:-1]) for shard, parts in enumerate(flows[:old_shards])], "old_shard int, ends array<long>"
+    )
+    part = F.size(F.filter("ends", lambda end: end <= F.col("bytes_before") + F.col("size") / 2)).alias("part")
+    cuts = before.join(F.broadcast(ends), "old_shard").groupBy("old_shard", part).agg(F.min("flow_key").alias("first_key"))
+    plan: dict[int, list[tuple[int, int]]] = {shard: [] for shard in range(old_shards)}
+    for row in cuts.orderBy("old_shard", "part").collect():
+        parts = flows[row.old_shard]
+        plan[row.old_shard].append((row.first_key, parts[row.part][0] if parts else 0))
+    table = df.sparkSession.createDataFrame(
+        [(shard, [k for k, _ in parts], [to for _, to in parts]) for shard, parts in plan.items()],
+        "old_shard int, first_keys array<long>, shards array<int>",
+    )
+    place = F.size(F.filter("first_keys", lambda first: first <= F.col("flow_key"))) - 1
+    keyed = df.withColumns({"shard_key": key, "flow_key": flow_key, "one": F.lit(1)}).join(F.broadcast(table), "old_shard")
+    placed = keyed.withColumn("shard", F.get("shards", F.greatest(place, F.lit(0)))).drop("first_keys", "shards", "flow_key")
+    return with_sum_before(placed, "shard", "shard_key", "one", "slot", "doc_id", "size").drop("shard_key", "one")

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 10
 
 
+def random_key(seed: int, *columns: str) -> Column:
+    """A hash of the columns from 0 to 2**63 - 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1)
+
+
 def with_sum_before(df: DataFrame, group: str, key: str, value: str, name: str, *ties: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the group that come before in ``key`` order.
 
-    ``key`` is a 64-bit hash. Its top ten bits cut each group into 1,024 ranges
+    ``key`` is a :func:`random_key`. Its top ten bits cut each group into 1,024 ranges
     of about equal size; sums per range give each range its offset, and only
     the rows of one range are sorted together. ``group`` may not be null.
     """
-    ranged = df.withColumn("key_range", F.shiftrightunsigned(key, 64 - BUCKET_BITS))
+    ranged = df.withColumn("key_range", F.shiftright(key, 63 - BUCKET_BITS))
     before = Window.partitionBy(group).orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(group, "key_range")
