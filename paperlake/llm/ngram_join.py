@@ -114,16 +114,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
                 needed = -(-percent * n // 100)
                 rare.append(ranked[: max(0, len(tokens) - needed + 1)])
                 common.append(float(often.mean()))
-            names = ["class_id", "n_shingles", "shingles", "rare", "common"]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rare, pa.list_(pa.int64())), pa.array(common)], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rare, pa.list_(pa.int64())), pa.array(common)], ["class_id", "rare", "common"])
 
-    ordered = sets.mapInArrow(order, "class_id long, n_shingles long, shingles array<long>, rare array<long>, common double").checkpoint()
+    ordered = sets.mapInArrow(order, "class_id long, rare array<long>, common double").checkpoint()
     held = ordered.select(F.explode("rare").alias("token"), "class_id")
     lowest = held.groupBy("token").agg(F.min("class_id").alias("lowest"), F.max("class_id").alias("highest"))
     lowest = lowest.where("lowest != highest").select("token", "lowest").checkpoint()
     shared = held.join(lowest, "token").select(F.col("class_id").alias("a"), F.col("lowest").alias("b")).distinct()
     groups = connected_components(shared).select(F.col("node").alias("class_id"), F.col("component").alias("group"))
-    grouped = ordered.drop("rare").join(groups, "class_id").checkpoint()
+    grouped = sets.join(groups.join(ordered.drop("rare"), "class_id"), "class_id").checkpoint()
 
     centre = grouped.groupBy("group").agg(F.max_by("class_id", F.struct("common", "class_id")).alias("centre"))
     centre = grouped.join(centre.select(F.col("centre").alias("class_id")), "class_id").select(

@@ -23,15 +23,20 @@ ROWS = 2
 MAX_BITS = 28
 SLICE_BITS = 22
 FLUSH = 1 << 22  # hashes that a task gathers before it writes out its cells
-MERGE_WAYS = 16
+TASKS_A_WAY = 1000  # partial sketches of more tasks than this are merged in two steps
 
 
-def _pack(flags: np.ndarray) -> bytes:
-    return pa.compress(np.packbits(flags).tobytes(), "zstd", asbytes=True)
+def _pack(cells: np.ndarray) -> bytes:
+    """Increasing numbers as their distances in bytes, 255 standing for itself and more to come."""
+    gaps = np.diff(cells.astype(np.int64), prepend=0)
+    steps = np.full(int((gaps // 255 + 1).sum()), 255, np.uint8)
+    steps[np.cumsum(gaps // 255 + 1) - 1] = gaps % 255
+    return len(steps).to_bytes(8, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(blob: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(blob, 2**width // 8, "zstd", asbytes=True), np.uint8)
+def _unpack(blob: bytes) -> np.ndarray:
+    steps = np.frombuffer(pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), "zstd", asbytes=True), np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
 
 
 def sketch_bits(df: DataFrame, text: str) -> int:
@@ -50,6 +55,7 @@ def build_repeat_sketch(df: DataFrame, text: str, hashes_of: Callable[[pa.Array]
     Returns one packed bit array per sketch row, broadcast to the tasks.
     """
     spark, width = df.sparkSession, min(bits, SLICE_BITS)
+    ways = df.rdd.getNumPartitions() // TASKS_A_WAY + 1
 
     def count(batches):
         held, n = [], 0
@@ -70,35 +76,37 @@ def build_repeat_sketch(df: DataFrame, text: str, hashes_of: Callable[[pa.Array]
             cuts = np.searchsorted(cells, np.arange(0, 2**bits + 1, 2**width))
             for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if b > a:
-                    seen = np.bincount(cells[a:b] & np.uint32(2**width - 1), minlength=2**width)
-                    yield _batch(row * 2 ** (bits - width) + k, int(hashes[0] % MERGE_WAYS), _pack(seen > 0), _pack(seen > 1))
+                    part = cells[a:b] & np.uint32(2**width - 1)
+                    fresh = np.diff(part, prepend=part[0] ^ 1) != 0
+                    yield _batch(row * 2 ** (bits - width) + k, int(hashes[0] % ways), part[fresh], np.unique(part[~fresh]))
 
     def merge(batches):
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        counts: dict[int, np.ndarray] = {}
         for batch in batches:
-            for k, a, b in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), strict=True):
-                a, b = _unpack(a, width), _unpack(b, width)
-                if k in once:
-                    twice[k] |= b | once[k] & a
-                    once[k] |= a
-                else:
-                    once[k], twice[k] = a.copy(), b.copy()
-        for k in once:
-            yield _batch(k, 0, _pack(np.unpackbits(once[k])), _pack(np.unpackbits(twice[k])))
+            for k, once, twice in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), strict=True):
+                count = counts.setdefault(k, np.zeros(2**width, np.uint8))
+                once = _unpack(once)
+                count[once] = np.minimum(count[once] + 1, 2)
+                count[_unpack(twice)] = 2
+        for k, count in counts.items():
+            yield _batch(k, 0, np.flatnonzero(count), np.flatnonzero(count > 1))
 
     schema = "slice int, way int, once binary, twice binary"
-    parts = df.select(text).mapInArrow(count, schema).repartition("slice", "way").mapInArrow(merge, schema)
+    parts = df.select(text).mapInArrow(count, schema)
+    if ways > 1:
+        parts = parts.repartition("slice", "way").mapInArrow(merge, schema)
     merged = parts.repartition("slice").mapInArrow(merge, schema).select("slice", "twice")
     table = np.zeros((ROWS * 2 ** (bits - width), 2**width // 8), np.uint8)
     for k, blob in merged.toLocalIterator():
-        table[k] = _unpack(bytes(blob), width)
+        flags = np.zeros(2**width, bool)
+        flags[_unpack(bytes(blob))] = True
+        table[k] = np.packbits(flags)
     return spark.sparkContext.broadcast(table.reshape(ROWS, -1))
 
 
-def _batch(k: int, way: int, once: bytes, twice: bytes) -> pa.RecordBatch:
-    arrays = [pa.array([k], pa.int32()), pa.array([way], pa.int32()), pa.array([once], pa.binary()), pa.array([twice], pa.binary())]
-    return pa.RecordBatch.from_arrays(arrays, ["slice", "way", "once", "twice"])
+def _batch(k: int, way: int, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
+    blobs = [pa.array([_pack(x)], pa.binary()) for x in (once, twice)]
+    return pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([way], pa.int32()), *blobs], ["slice", "way", "once", "twice"])
 
 
 def may_repeat(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
