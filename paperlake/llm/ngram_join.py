@@ -51,7 +51,8 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
        document that has too few others can't link and is done.
     2. Equal sets are one class. Shingles are put in one global order, by
        estimated document frequency; two sets that link share one of the rarest
-       of each, which gathers them in groups.
+       of each. The smallest id that has such a shingle names its group; sets
+       with the same rare shingles so meet once, not once per shingle.
     3. In a group, the set with the commonest shingles is compared with all
        others. Only sets that don't link with it need more work: they search
        the whole group, block by block, each block being a prefix tree.
@@ -120,12 +121,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     held = ordered.select(F.explode("rare").alias("token"), "class_id")
     lowest = held.groupBy("token").agg(F.min("class_id").alias("lowest"), F.max("class_id").alias("highest"))
     lowest = lowest.where("lowest != highest").select("token", "lowest").checkpoint()
-    shared = held.join(lowest, "token").select(F.col("class_id").alias("a"), F.col("lowest").alias("b")).distinct()
-    groups = connected_components(shared).select(F.col("node").alias("class_id"), F.col("component").alias("group"))
+    groups = held.join(lowest, "token").select("class_id", F.col("lowest").alias("group")).distinct()
     grouped = sets.join(groups.join(ordered.drop("rare"), "class_id"), "class_id").checkpoint()
 
     centre = grouped.groupBy("group").agg(F.max_by("class_id", F.struct("common", "class_id")).alias("centre"))
-    centre = grouped.join(centre.select(F.col("centre").alias("class_id")), "class_id").select(
+    centre = grouped.join(centre.select("group", F.col("centre").alias("class_id")), ["group", "class_id"]).select(
         "group", F.col("class_id").alias("centre"), F.col("shingles").alias("centre_shingles"), F.col("n_shingles").alias("centre_n")
     ).checkpoint()
 
