@@ -26,7 +26,8 @@ def canonical_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
     Case and punctuation around a word don't count. A word with a digit is a
     number; a unit after a number is a unit; a word with a capital A-Z that
-    doesn't begin a sentence or line, nor is all capitals, is a name.
+    doesn't begin a sentence or line, nor is all capitals, is a name. A text in
+    one case thus has no names and matches in its other windows only.
     """
     data, start, end = words.data, words.start.copy(), words.end.copy()
     for _ in range(3):
