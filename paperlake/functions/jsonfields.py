@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 _JSON_WS_THEN_OBJECT = r"\A[ \t\n\r]*\{"
 
 

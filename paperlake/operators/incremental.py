@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.dates import iso_utc_seconds, parse_instant
 
-# Late re-delivered keys up to this many are broadcast to the batch lines.
-MAX_BROADCAST_KEYS = 1_000_000
 # Prefix of the saved-state keys that hold an extraction's index-time watermark.
 STATE_PREFIX = "crossref_indexed_at:"
 
@@ -182,24 +180,15 @@ def run_ledger(events: DataFrame) -> DataFrame:
 
 
 def late_redeliveries(
-    batch: DataFrame, current: DataFrame, key: str = "source_record_key", max_broadcast_keys: int = MAX_BROADCAST_KEYS
+    batch: DataFrame, current: DataFrame, key: str = "source_record_key", order: list[str] | None = None
 ) -> DataFrame:
-    """Batch rows indexed earlier than the row already held for their key.
-
-    The upsert replaces by arrival, not by index time, so each such row
-    overwrites a newer copy; this lists them (line_id, key and both index
-    times) so that a person can judge the loss. The batch is first reduced
-    to its earliest index time per key (a partial aggregate) and joined with
-    the held table on unique keys; only the keys that have a late row are
-    joined back to the batch lines, broadcast when their count is at most
-    ``max_broadcast_keys``, so a hot key never lands in one join task.
+    """Keys that a batch leaves with an older copy than the one held before.
+
+    The upsert replaces by arrival, not by index time. Of the batch, only the
+    last arrival per key stays, so only that one is listed, when it was indexed
+    earlier than the held row (line_id, key and both index times).
     """
-    held = current.select(key, F.col("indexed_at").alias("held_indexed_at")).where(F.col("held_indexed_at").isNotNull())
-    earliest = batch.groupBy(key).agg(F.min("indexed_at").alias("_earliest"))
-    late_keys = earliest.join(held, key).where(F.col("_earliest") < F.col("held_indexed_at")).select(key, "held_indexed_at")
-    if late_keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
-        late_keys = F.broadcast(late_keys)
-    joined = batch.select("line_id", key, "indexed_at").join(late_keys, key)
-    return joined.where(F.col("indexed_at") < F.col("held_indexed_at")).select(
-        "line_id", key, "indexed_at", "held_indexed_at"
-    )
+    held = current.select(key, F.col("indexed_at").alias("held_indexed_at"))
+    last = dedupe_batch(batch.select("line_id", key, "indexed_at", *(order or [])), key, order)
+    late = last.join(held, key).where(F.col("indexed_at") < F.col("held_indexed_at"))
+    return late.select("line_id", key, "indexed_at", "held_indexed_at")

@@ -413,8 +413,8 @@ def venue_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_redeliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Record lines that would overwrite a later-indexed copy held in raw_works."""
-    return incremental.late_redeliveries(stamped(spark, root), bronze_of(spark, root))
+    """Works that the landed lines leave with an older copy than raw_works holds."""
+    return incremental.late_redeliveries(stamped(spark, root), bronze_of(spark, root), order=["landed_at", "file_name", "line_no"])
 
 
 # ---- checks ---------------------------------------------------------------------

@@ -16,6 +16,7 @@ import threading
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -102,15 +103,19 @@ class Warehouse:
         path = f"{self.table_path('run_events')}/{first[0]}-{first[1]}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame(rows, RUN_EVENTS).coalesce(1).write.mode("errorifexists").parquet(path)
 
-    def events(self) -> DataFrame:
-        """Every logged event: the initial run log, if given, then this warehouse's own."""
+    def own_events(self) -> DataFrame:
+        """The events that this warehouse's loads have logged."""
         path = self.table_path("run_events")
         try:
-            own = self.spark.read.schema(RUN_EVENTS).parquet(f"{path}/*")
+            return self.spark.read.schema(RUN_EVENTS).parquet(f"{path}/*")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            own = self.spark.createDataFrame([], RUN_EVENTS)
+            return self.spark.createDataFrame([], RUN_EVENTS)
+
+    def events(self) -> DataFrame:
+        """Every logged event: the initial run log, if given, then this warehouse's own."""
+        own = self.own_events()
         if "run_events" in self.initial:
             return self.initial["run_events"].select(*RUN_EVENTS.fieldNames()).unionByName(own)
         return own
@@ -119,9 +124,12 @@ class Warehouse:
         return run_ledger(self.events())
 
     def committed_batches(self) -> list[str]:
-        """Batch ids with a success event, oldest commit first (a short list of ids)."""
+        """Ids of this warehouse's successful loads, oldest commit first.
+
+        An initial run log tells of loads whose versions are not kept here.
+        """
         rows = (
-            self.events()
+            self.own_events()
             .where(F.col("status") == "success")
             .groupBy("batch_id")
             .agg(F.max(F.struct("event_at", "event_id")).alias("o"))
@@ -155,8 +163,11 @@ class Warehouse:
         return self.spark.createDataFrame([], VERSIONED[name])
 
     def _exists(self, path: str) -> bool:
+        """Whether a version was written; one that is there but can't be read is an error."""
         try:
             self.spark.read.parquet(path).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise

@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 
 from paperlake.plans import catalog
-from tests import plain_rules as P
 
 
 def state_key(query, start, until):
@@ -29,21 +28,17 @@ def read_instant(text):
     return value
 
 
-def stamped_records(root):
-    lines = pd.read_parquet(f"{root}/work_lines.parquet")
+def stamped_records(spark, root):
+    """The normalised records as plain rows; their values are tested on their own."""
     out = []
-    for row in lines.itertuples():
-        rec = P.parse_record(row.payload)
-        if rec is None:
-            continue
-        w = P.normalize(rec, row.payload)
-        w["indexed_at"] = P.instant(w["indexed_at"])
+    for row in catalog.stamped(spark, root).collect():
+        w = row.asDict()
         w["arrival"] = (row.landed_at, row.file_name, row.line_no)
         out.append(w)
     return out
 
 
-def expected_load(root, spec, state, known_keys, ignore_watermark=False):
+def expected_load(spark, root, spec, state, known_keys, ignore_watermark=False):
     key = state_key(spec["query"], spec["from_pub_date"], spec["until_pub_date"])
     saved = state.get(key)
     mark = None if (spec["full_refresh"] or ignore_watermark) else read_instant(saved)
@@ -51,7 +46,7 @@ def expected_load(root, spec, state, known_keys, ignore_watermark=False):
     start = pd.Timestamp(spec["from_pub_date"]).date() if spec["from_pub_date"] else None
     until = pd.Timestamp(spec["until_pub_date"]).date() if spec["until_pub_date"] else None
     chosen = []
-    for w in stamped_records(root):
+    for w in stamped_records(spark, root):
         if spec["work_type"] is not None and w["work_type"] != spec["work_type"]:
             continue
         d = w["published_date"]
@@ -87,7 +82,7 @@ def test_ingest_all_specs_matches_row_rules(spark, data_dir, scale):
     specs, state, known = _inputs(root)
     got = {r.spec_id: r for r in catalog.ingest_all_specs(spark, root).collect()}
     for spec in specs.to_dict("records"):
-        key, mode, mark, fetched, inserted, updated, new_mark = expected_load(root, spec, state, known)
+        key, mode, mark, fetched, inserted, updated, new_mark = expected_load(spark, root, spec, state, known)
         r = got[spec["spec_id"]]
         assert (r.state_key, r.mode, r.fetched, r.inserted, r.updated, r.new_watermark) == (
             key, mode, fetched, inserted, updated, new_mark
@@ -106,7 +101,7 @@ def test_rerun_brings_boundary_records_back_as_updates(spark, sf001):
 def test_ingest_batch_matches_its_spec_row(spark, sf001):
     specs, state, known = _inputs(sf001)
     spec = specs[specs.spec_id == 6].to_dict("records")[0]
-    _, mode, mark, fetched, inserted, updated, new_mark = expected_load(sf001, spec, state, known)
+    _, mode, mark, fetched, inserted, updated, new_mark = expected_load(spark, sf001, spec, state, known)
     (row,) = catalog.ingest_batch(spark, sf001).collect()
     assert (row.batch_id, row.mode, row.fetched, row.inserted, row.updated, row.new_watermark) == (
         "b-2026-07-01", mode, fetched, inserted, updated, new_mark
@@ -116,17 +111,14 @@ def test_ingest_batch_matches_its_spec_row(spark, sf001):
 def test_late_redeliveries_match_row_rules(spark, sf001):
     held = pd.read_parquet(f"{sf001}/raw_works.parquet")
     held_at = {k: (None if pd.isna(t) else t.tz_convert("UTC").tz_localize(None).to_pydatetime()) for k, t in zip(held.source_record_key, held.indexed_at)}
-    lines = pd.read_parquet(f"{sf001}/work_lines.parquet")
+    last = {}
+    for w in sorted(stamped_records(spark, sf001), key=lambda w: w["arrival"]):
+        last[w["source_record_key"]] = w
     want = set()
-    for row in lines.itertuples():
-        rec = P.parse_record(row.payload)
-        if rec is None:
-            continue
-        w = P.normalize(rec, row.payload)
-        at = P.instant(w["indexed_at"])
-        mine = held_at.get(w["source_record_key"])
+    for key, w in last.items():
+        at, mine = w["indexed_at"], held_at.get(key)
         if at is not None and mine is not None and at < mine:
-            want.add(int(row.line_id))
+            want.add(w["line_id"])
     got = {r.line_id for r in catalog.late_redeliveries(spark, sf001).collect()}
     assert got == want and want
 
@@ -136,17 +128,17 @@ def test_replay_archive_matches_row_rules(spark, data_dir, scale):
     root = str(data_dir / scale)
     lines = pd.read_parquet(f"{root}/work_lines.parquet").sort_values(["landed_at", "file_name", "line_no"])
     # Keys held before each file: a file is one batch, so repeats inside it do not see each other.
+    keys = {w["line_id"]: w["source_record_key"] for w in stamped_records(spark, root)}
     seen, counts, last, current, pending = set(), {}, {}, None, set()
     for row in lines.itertuples():
         if row.file_name != current:
             seen |= pending
             current, pending = row.file_name, set()
         c = counts.setdefault(row.file_name, [0, 0, 0, 0])
-        rec = P.parse_record(row.payload)
-        if rec is None:
+        key = keys.get(row.line_id)
+        if key is None:
             c[3] += 1
             continue
-        key = P.normalize(rec, row.payload)["source_record_key"]
         c[0] += 1
         c[2 if key in seen else 1] += 1
         pending.add(key)
@@ -160,7 +152,7 @@ def test_full_refresh_ignores_the_saved_watermark(spark, sf001):
     specs, state, known = _inputs(sf001)
     spec = specs[specs.spec_id == 9].to_dict("records")[0]
     assert spec["full_refresh"]
-    _, mode, mark, fetched, inserted, updated, new_mark = expected_load(sf001, spec, state, known)
+    _, mode, mark, fetched, inserted, updated, new_mark = expected_load(spark, sf001, spec, state, known)
     (row,) = catalog.full_refresh_ingest(spark, sf001).collect()
     assert (row.batch_id, row.mode, row.watermark_used) == ("b-2026-07-01-full", "full", None)
     assert (row.fetched, row.inserted, row.updated, row.new_watermark) == (fetched, inserted, updated, new_mark)

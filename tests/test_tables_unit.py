@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime
 
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
@@ -13,24 +14,28 @@ from paperlake.schemas import BRONZE_COLUMNS, BRONZE_WORKS, EXTRACTION_SPECS, PI
 AS_OF = "2025-06-01"
 
 
+def md5(text):
+    return hashlib.md5(text.encode()).hexdigest()
+
+
 def work(key, **over):
     base = dict(
         source_record_key=key,
         doi=key,
-        title="A machine learning benchmark",
-        publisher="Fixture Press",
-        venue="Fixture Journal",
+        title="Soil maps by machine learning",
+        publisher="Harbour Press",
+        venue="Harbour Notes",
         work_type="journal-article",
         published_date=date(2025, 1, 15),
         citation_count=3,
         reference_count=10,
         subjects=[],
-        authors=[("Test", "Author", None)],
+        authors=[("Mara", "Lindqvist", None)],
         indexed_at=datetime(2025, 1, 20),
         source_url=None,
         raw_payload="{}",
         ingested_at=datetime(2025, 1, 21),
-        batch_id="ci-fixture",
+        batch_id="load-1",
     )
     base.update(over)
     return tuple(base[c] for c in BRONZE_COLUMNS)
@@ -54,9 +59,9 @@ def batch_of(spark, rows):
 
 
 def test_two_record_fixture(spark):
-    valid = work("10.5555/fixture-1")
+    valid = work("10.7777/soil")
     invalid = work(
-        "10.5555/fixture-invalid",
+        "10.7777/untitled",
         title=None,
         venue=None,
         published_date=date(2025, 1, 16),
@@ -65,15 +70,15 @@ def test_two_record_fixture(spark):
         authors=[],
     )
     tables = derive_tables(bronze(spark, [valid, invalid]), topics(spark, [("Machine Learning", "machine learning")]), "2025-12-31")
-    assert [r.source_record_key for r in tables["silver_works"].collect()] == ["10.5555/fixture-1"]
+    assert [r.source_record_key for r in tables["silver_works"].collect()] == ["10.7777/soil"]
     (q,) = tables["quarantine_works"].collect()
-    assert (q.source_record_key, q.quarantine_reason) == ("10.5555/fixture-invalid", "missing_title")
+    assert (q.source_record_key, q.quarantine_reason) == ("10.7777/untitled", "missing_title")
     (a,) = tables["silver_authors"].collect()
-    assert (a.author_position, a.full_name, a.orcid, a.author_record_id) == (1, "Test Author", None, "a1335be5ee18568628d607a194bb9867")
+    assert (a.author_position, a.full_name, a.orcid, a.author_record_id) == (1, "Mara Lindqvist", None, md5("10.7777/soil|1"))
     (v,) = tables["silver_venues"].collect()
-    assert (v.venue_id, v.paper_count, v.first_publication_date) == ("7f879405c73ada2b5248769905814e83", 1, date(2025, 1, 15))
+    assert (v.venue_id, v.paper_count, v.first_publication_date) == (md5("harbour notes|harbour press"), 1, date(2025, 1, 15))
     assert [tuple(r) for r in tables["gold_papers_by_month"].collect()] == [(date(2025, 1, 1), 1, 3, 3.0)]
-    assert [tuple(r) for r in tables["gold_top_publishers"].collect()] == [("Fixture Press", 1, 3, 3.0, 1)]
+    assert [tuple(r) for r in tables["gold_top_publishers"].collect()] == [("Harbour Press", 1, 3, 3.0, 1)]
     assert [tuple(r) for r in tables["gold_citation_metrics"].collect()] == [(1, 3, 3.0, 3.0, 3, 100.0)]
     assert [tuple(r) for r in tables["gold_topic_trends"].collect()] == [(date(2025, 1, 1), "Machine Learning", 1, 3)]
     tables["raw_works"] = bronze(spark, [valid, invalid])
@@ -164,15 +169,15 @@ def test_publisher_ranking_order(spark):
 
 
 def test_upsert_replaces_whole_rows_and_counts_per_line(spark):
-    current = bronze(spark, [work("10.1000/test", title="First title", batch_id="batch-1")])
-    second = batch_of(spark, [(work("10.1000/test", title="Updated title", batch_id="batch-2", citation_count=None), 1)])
+    current = bronze(spark, [work("10.7777/kelp", title="Kelp beds", batch_id="monday")])
+    second = batch_of(spark, [(work("10.7777/kelp", title="Kelp forests", batch_id="tuesday", citation_count=None), 1)])
     merged = incremental.upsert(current, second, order=["landed_at", "file_name", "line_no"], columns=BRONZE_COLUMNS).collect()
-    assert [(r.title, r.batch_id, r.citation_count) for r in merged] == [("Updated title", "batch-2", None)]
+    assert [(r.title, r.batch_id, r.citation_count) for r in merged] == [("Kelp forests", "tuesday", None)]
     assert tuple(incremental.upsert_counts(current, second).first()) == (0, 1)
     new = batch_of(spark, [(work("n1", indexed_at=datetime(2025, 3, 1)), 1), (work("n1", indexed_at=datetime(2024, 1, 1), title="Later"), 2)])
     assert tuple(incremental.upsert_counts(current, new).first()) == (2, 0)
     merged = incremental.upsert(current, new, order=["landed_at", "file_name", "line_no"], columns=BRONZE_COLUMNS)
-    assert {r.source_record_key: r.title for r in merged.collect()} == {"10.1000/test": "First title", "n1": "Later"}
+    assert {r.source_record_key: r.title for r in merged.collect()} == {"10.7777/kelp": "Kelp beds", "n1": "Later"}
     empty = batch_of(spark, [])
     assert tuple(incremental.upsert_counts(current, empty).first()) == (0, 0)
 

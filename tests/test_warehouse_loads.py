@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +15,7 @@ from paperlake.plans.ingest import ExtractionSpec, ingest_batch
 from paperlake.plans.replay import replay_archive
 from paperlake.schemas import BRONZE_COLUMNS, LANDED_LINES
 from paperlake.sources.warehouse import Warehouse
+from paperlake.streaming.ingest import StreamSelection, ingest_stream
 
 
 def lines_df(spark, files):
@@ -96,3 +99,34 @@ def test_replay_counts_per_file(spark, warehouse):
     assert counts == {"f1": (2, 2, 0, 1), "f2": (2, 1, 1, 0), "f0": (0, 0, 0, 2)}
     final = {r.source_record_key: (r.indexed_at, r.batch_id) for r in warehouse.current("raw_works").collect()}
     assert final == {"10.1/a": (datetime(2024, 1, 1), "f2"), "10.1/b": (datetime(2025, 1, 1), "f2")}
+
+
+def test_unreadable_version_is_an_error(spark, warehouse):
+    spec = ExtractionSpec(from_pub_date="2020-01-01")
+    for n, batch in enumerate(["b1", "b2"], start=1):
+        lines = lines_df(spark, {f"f{n}": (datetime(2026, 6, n), [rec(f"10.1/{batch}", "2025-01-01T00:00:00Z")])})
+        ingest_batch(warehouse, lines, spec, batch, "2026-06-01T00:00:00Z")
+    for part in Path(warehouse.version_path("raw_works", "b2")).glob("*.parquet"):
+        part.write_bytes(b"damaged for the test")
+        (part.parent / f".{part.name}.crc").unlink(missing_ok=True)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|footer"):
+        warehouse.current("raw_works").collect()
+
+
+def test_stream_keeps_late_files_and_arrival_order(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    # b/x and a/y land at the same time; c/z is older than the stream's usual file age.
+    files = {"b/x": ("Later by name", 1_780_000_000), "a/y": ("Earlier by name", 1_780_000_000), "c/z": ("Old", 1_770_000_000)}
+    for name, (title, landed) in files.items():
+        doi = "10.1/old" if name == "c/z" else "10.1/both"
+        (landing / name).parent.mkdir(parents=True)
+        (landing / name).write_text(json.dumps(rec(doi, "2025-01-01T00:00:00Z", title=[title])) + "\n")
+        os.utime(landing / name, (landed, landed))
+    ingest_stream(spark, str(landing), warehouse, str(tmp_path / "one"), StreamSelection(), max_files_per_trigger=1).awaitTermination()
+    assert {r.doi: r.title for r in warehouse.current("raw_works").collect()} == {"10.1/both": "Later by name", "10.1/old": "Old"}
+
+    other = tmp_path / "other"
+    other.mkdir()
+    (other / "n").write_text(json.dumps(rec("10.1/new", "2025-01-01T00:00:00Z")) + "\n")
+    ingest_stream(spark, str(other), warehouse, str(tmp_path / "two"), StreamSelection()).awaitTermination()
+    assert {r.doi for r in warehouse.current("raw_works").collect()} == {"10.1/both", "10.1/old", "10.1/new"}
