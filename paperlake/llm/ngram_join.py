@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.components import connected_components
-from paperlake.llm.repeat_sketch import build_repeat_sketch, may_repeat, sketch_bits
+from paperlake.llm.repeat_sketch import bits_for, build_repeat_sketch, may_repeat, sketch_bits
 from paperlake.llm.token_trie import TokenTrie
 from paperlake.llm.words import hash_spans, mix, split_words, window_hashes, window_starts
 from paperlake.session import shared_dir_for
@@ -89,13 +89,35 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     classes = sets.where(near).groupBy(*alike).agg(F.min("doc_id").alias("class_id")).checkpoint()
     members = sets.where(near).join(classes, alike)
     first = members.where("doc_id = class_id").dropDuplicates(["class_id", *alike]).select("class_id", "n_shingles", "shingles").checkpoint()
-    links = _links(first, percent).union(members.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).distinct())
+    links = _links(_shared_by_classes(first, percent), percent).union(members.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).distinct())
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     linked = sets.where(near).select("doc_id", "n_shingles").join(found, "doc_id")
     alone = sets.where(~near).select("doc_id", "n_shingles").withColumn("component", F.col("doc_id"))
     return linked.union(alone).withColumnRenamed("component", "component_id")
 
 
+def _listed(shingles: pa.Array):
+    yield shingles.flatten().to_numpy().view(np.uint64)
+
+
+def _shared_by_classes(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets without the shingles that only they hold, now that equal sets are one; those with too few left go."""
+    bits = bits_for(int(sets.agg(F.sum(F.size("shingles"))).first()[0] or 0))
+    sketch = build_repeat_sketch(sets, "shingles", _listed, bits)
+
+    def shared(batches):
+        for batch in batches:
+            kept = []
+            for n, row in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
+                hashes = row.values.to_numpy()
+                again = hashes[may_repeat(sketch.value, hashes.view(np.uint64))]
+                kept.append(again if 100 * len(again) >= percent * n else None)
+            left = pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.list_(pa.int64()))], batch.schema.names)
+            yield left.filter(left.column(2).is_valid())
+
+    return sets.mapInArrow(shared, sets.schema).checkpoint()
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between sets that link, enough to connect all that are connected."""
     spark = sets.sparkSession

@@ -40,9 +40,13 @@ def _unpack(blob: bytes) -> np.ndarray:
 
 
 def sketch_bits(df: DataFrame, text: str) -> int:
-    """Cells per sketch row, as a power of two: about six per word, up to MAX_BITS."""
+    """Cells per sketch row, as a power of two: about two per word, up to MAX_BITS."""
     chars = df.agg(F.sum(F.length(text))).first()[0] or 0
-    return min(MAX_BITS, max(16, int(chars).bit_length()))
+    return bits_for(int(chars) // 6)
+
+
+def bits_for(hashes: int) -> int:
+    return min(MAX_BITS, max(16, hashes.bit_length() + 1))
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
