@@ -88,7 +88,7 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     alike = ["n_shingles", "sum1", "sum2"]
     classes = sets.where(near).groupBy(*alike).agg(F.min("doc_id").alias("class_id")).checkpoint()
     members = sets.where(near).join(classes, alike)
-    first = members.where("doc_id = class_id").dropDuplicates(["class_id", *alike]).select("class_id", "n_shingles", "shingles").checkpoint()
+    first = members.where("doc_id = class_id").select("class_id", "n_shingles", "shingles").checkpoint()
     links = _links(_shared_by_classes(first, percent), percent).union(members.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).distinct())
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     linked = sets.where(near).select("doc_id", "n_shingles").join(found, "doc_id")
