@@ -122,11 +122,11 @@ def test_stream_keeps_late_files_and_arrival_order(spark, warehouse, tmp_path):
         (landing / name).parent.mkdir(parents=True)
         (landing / name).write_text(json.dumps(rec(doi, "2025-01-01T00:00:00Z", title=[title])) + "\n")
         os.utime(landing / name, (landed, landed))
-    ingest_stream(spark, str(landing), warehouse, str(tmp_path / "one"), StreamSelection(), max_files_per_trigger=1).awaitTermination()
+    assert ingest_stream(spark, str(landing), warehouse, str(tmp_path / "one"), StreamSelection(), max_files_per_trigger=1).awaitTermination(300)
     assert {r.doi: r.title for r in warehouse.current("raw_works").collect()} == {"10.1/both": "Later by name", "10.1/old": "Old"}
 
     other = tmp_path / "other"
     other.mkdir()
     (other / "n").write_text(json.dumps(rec("10.1/new", "2025-01-01T00:00:00Z")) + "\n")
-    ingest_stream(spark, str(other), warehouse, str(tmp_path / "two"), StreamSelection()).awaitTermination()
+    assert ingest_stream(spark, str(other), warehouse, str(tmp_path / "two"), StreamSelection()).awaitTermination(300)
     assert {r.doi for r in warehouse.current("raw_works").collect()} == {"10.1/both", "10.1/old", "10.1/new"}
