@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.session import shared_dir_for
+from paperlake.session import new_work_root
 
 LEADING = 3
 
@@ -15,6 +15,13 @@ def _tokens(line: Column) -> Column:
     return F.split(F.regexp_replace(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")), "[0-9]+", "0"), " ")
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder: its size is known, so Spark broadcasts it in joins only if it is small."""
+    path = new_work_root(df.sparkSession, "templates")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def drop_template_lines(
     df: DataFrame, min_documents: int = 10, agree: float = 0.6, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -33,7 +40,6 @@ def drop_template_lines(
     one row per input row. A null text stays null, with no lines. Equal rows
     each count.
     """
-    shared_dir_for(df.sparkSession)
     docs = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
     lines = docs.select("row_hash", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
@@ -41,18 +47,20 @@ def drop_template_lines(
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING))
     lines = lines.select("row_hash", "place", leaf.alias("leaf"), "tokens")
     often = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_lines"), F.approx_count_distinct("row_hash", 0.02).alias("spread"))
-    often = often.where(F.col("spread") >= 0.9 * min_documents).select("leaf", "leaf_lines").checkpoint()
-    recurring = lines.join(often, "leaf").select("row_hash", "place", "leaf", "leaf_lines", F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens")).checkpoint()
+    often = _written(often.where(F.col("spread") >= 0.9 * min_documents).select("leaf", "leaf_lines"))
+    hashed = F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens")
+    recurring = _written(lines.join(often, "leaf").select("row_hash", "place", "leaf", "leaf_lines", hashed))
 
     words = recurring.select("leaf", "leaf_lines", F.posexplode("tokens").alias("at", "token"))
     fixed = words.groupBy("leaf", "leaf_lines", "at", "token").count().where(2 * F.col("count") > F.col("leaf_lines"))
-    templates = fixed.groupBy("leaf").agg(F.collect_set(F.struct("at", "token")).alias("template")).checkpoint()
+    templates = _written(fixed.groupBy("leaf").agg(F.collect_set(F.struct("at", "token")).alias("template")))
     placed = F.transform("tokens", lambda token, at: F.struct(at.alias("at"), token.alias("token")))
     same = F.size(F.array_intersect(placed, "template"))
-    followed = recurring.join(templates, "leaf").where(same >= agree * F.size("tokens")).select("row_hash", "place", "leaf").checkpoint()
+    followed = recurring.join(templates, "leaf").where(same >= agree * F.size("tokens")).select("row_hash", "place", "leaf")
+    followed = _written(followed)
     spread = followed.select("leaf", "row_hash").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("documents"))
-    dropped = followed.join(spread.where(F.col("documents") >= min_documents).select("leaf").checkpoint(), "leaf")
-    dropped = dropped.groupBy("row_hash").agg(F.collect_set("place").alias("gone"))
+    dropped = followed.join(_written(spread.where(F.col("documents") >= min_documents).select("leaf")), "leaf")
+    dropped = _written(dropped.groupBy("row_hash").agg(F.collect_set("place").alias("gone")))
 
     joined = docs.join(dropped, "row_hash", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("gone", at))
