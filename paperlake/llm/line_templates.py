@@ -46,8 +46,8 @@ def drop_template_lines(
     lines = lines.withColumn("tokens", _tokens(F.col("line"))).drop("line")
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING))
     lines = lines.select("row_hash", "place", leaf.alias("leaf"), "tokens")
-    often = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_lines"), F.approx_count_distinct("row_hash", 0.02).alias("spread"))
-    often = _written(often.where(F.col("spread") >= 0.9 * min_documents).select("leaf", "leaf_lines"))
+    often = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_lines"))
+    often = _written(often.where(F.col("leaf_lines") >= min_documents))
     hashed = F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens")
     recurring = _written(lines.join(often, "leaf").select("row_hash", "place", "leaf", "leaf_lines", hashed))
 
