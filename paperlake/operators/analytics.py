@@ -153,6 +153,19 @@ def topic_trends(matches: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_phrases(works: DataFrame, matches: DataFrame) -> DataFrame:
+    """Two-word title phrases of works without a topic, with the number of works that hold each.
+
+    Words are runs of letters, marks and digits in lower case. Ordered by
+    count descending, then phrase; every phrase is listed.
+    """
+    unmatched = works.join(matches.select("source_record_key").distinct(), "source_record_key", "left_anti")
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    phrases = unmatched.select(words.alias("words")).select(F.explode(F.array_distinct(F.array_compact(pairs))).alias("phrase"))
+    return phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("paper_count")).orderBy(F.desc("paper_count"), "phrase")
+
+
 def author_productivity(authors: DataFrame, works: DataFrame) -> DataFrame:
     """Per ORCID: distinct valid works, their citation sum, and the latest spelling of the name.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from paperlake.operators import analytics, models, quality
 from paperlake.operators.report import metrics_report
 from paperlake.plans.ingest import ExtractionSpec, LoadResult, ingest_batch
-from paperlake.sources.files import write_report
+from paperlake.sources.files import publish_report
 from paperlake.sources.warehouse import Warehouse
 
 BUILT_TABLES = [
@@ -32,9 +32,11 @@ BUILT_TABLES = [
 ]
 
 
-def derive_tables(bronze: DataFrame, topics: DataFrame, as_of: date | str | None) -> dict[str, DataFrame]:
-    """The eight derived tables as lazy DataFrames over ``bronze``."""
-    silver = models.valid_works(bronze, as_of)
+def derive_tables(
+    bronze: DataFrame, topics: DataFrame, as_of: date | str | None, silver: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The eight derived tables as lazy DataFrames; ``silver`` may pass in the valid works as written before."""
+    silver = models.valid_works(bronze, as_of) if silver is None else silver
     return {
         "silver_works": silver,
         "silver_authors": models.explode_authors(silver),
@@ -68,16 +70,8 @@ def build_tables(
     silver = warehouse.read_table("silver_works")
     warehouse.write_table(topics, "ai_topics")
     topics = warehouse.read_table("ai_topics")
-    derived = {
-        "silver_authors": models.explode_authors(silver),
-        "silver_venues": models.venues(silver),
-        "quarantine_works": models.quarantine_works(bronze, as_of),
-        "gold_papers_by_month": analytics.papers_by_month(silver),
-        "gold_top_publishers": analytics.publisher_ranking(silver),
-        "gold_citation_metrics": analytics.citation_metrics(silver),
-        "gold_topic_trends": analytics.topic_trends(analytics.match_topics(silver, topics)),
-    }
-    written = {"silver_works": silver}
+    derived = derive_tables(bronze, topics, as_of, silver)
+    written = {"silver_works": derived.pop("silver_works")}
     for name, df in derived.items():
         warehouse.write_table(df, name)
         written[name] = warehouse.read_table(name)
@@ -127,5 +121,5 @@ def run_full_load(
     tables = dict(built.tables)
     tables["raw_works"] = bronze
     report = metrics_report(tables, warehouse.ledger(), generated_at)
-    path = write_report(report, warehouse.batch_path("reports", batch_id))
+    path = publish_report(report, f"{warehouse.root}/report")
     return FullLoadResult(load, 0, True, path)

@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.operators import analytics, incremental, models, normalize, quality, report, selection
+from paperlake.operators import analytics, changes, incremental, models, normalize, quality, report, selection
 from paperlake.operators.ordering import with_global_rank
 from paperlake.plans import build as build_jobs
 from paperlake.plans import ingest as ingest_jobs
 from paperlake.plans import replay as replay_jobs
+from paperlake.plans import upkeep
 from paperlake.schemas import BRONZE_COLUMNS, BRONZE_WORKS, EXTRACTION_SPECS, PIPELINE_STATE, RUN_EVENTS, TOPIC_DICTIONARY
 from paperlake.session import new_work_root
 from paperlake.sources import files
@@ -35,6 +36,7 @@ RERUN_INGESTED_AT = "2026-07-01T01:00:00Z"
 FULL_REFRESH_BATCH_ID = "b-2026-07-01-full"
 STATE_UPDATED_AT = "2026-07-01T00:05:00Z"
 GENERATED_AT = "2026-07-01T01:00:00Z"
+REFRESHED_AT = "2026-07-01T02:00:00Z"
 STANDARD_SPEC = 6
 FULL_REFRESH_SPEC = 9
 WINDOW = ("journal-article", "2020-01-01", "2025-12-31")
@@ -100,9 +102,13 @@ def quarantine(spark, root) -> DataFrame:
     return models.quarantine_works(bronze_of(spark, root), AS_OF)
 
 
-def derived(spark, root) -> dict[str, DataFrame]:
-    tables = build_jobs.derive_tables(bronze_of(spark, root), topics_of(spark, root), AS_OF)
-    tables["raw_works"] = bronze_of(spark, root)
+def derived(spark, root, bronze: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The layer tables over a work table; the valid works are written once, for all that read them."""
+    bronze = bronze_of(spark, root) if bronze is None else bronze
+    path = new_work_root(spark, "silver")
+    models.valid_works(bronze, AS_OF).write.parquet(path)
+    tables = build_jobs.derive_tables(bronze, topics_of(spark, root), AS_OF, spark.read.parquet(path))
+    tables["raw_works"] = bronze
     return tables
 
 
@@ -228,21 +234,21 @@ def lookup_watermark(spark: SparkSession, root: str) -> DataFrame:
     return looked.select("spec_id", "state_key", "watermark", "watermark_at", "mode")
 
 
-def staged_batch(spark, root, purpose: str) -> DataFrame:
+def staged_batch(spark, root, purpose: str, columns: list[str] | None = None) -> DataFrame:
     """The stamped batch written once to a fresh folder and read back.
 
     Several steps read the batch; writing it once keeps them from each
     re-running the parsing and cleaning.
     """
     path = new_work_root(spark, purpose)
-    stamped(spark, root).write.parquet(path)
+    stamped(spark, root).select(*(columns or ["*"])).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
     """The last-arriving record line per key, with its arrival rank."""
-    batch = staged_batch(spark, root, "dedupe")
-    latest = incremental.dedupe_batch(batch, order=["landed_at", "file_name", "line_no"])
+    batch = staged_batch(spark, root, "dedupe", ["source_record_key", "line_id", *landed.ARRIVAL_ORDER])
+    latest = incremental.dedupe_batch(batch, order=landed.ARRIVAL_ORDER)
     ranked = with_global_rank(
         batch.select("line_id", "landed_at", "file_name", "line_no"), landed.arrival_order(), "arrival_seq"
     ).select("line_id", "arrival_seq")
@@ -258,7 +264,7 @@ def upsert_works(spark: SparkSession, root: str) -> DataFrame:
         order=["landed_at", "file_name", "line_no"],
         columns=BRONZE_COLUMNS,
     )
-    wh = Warehouse(spark, new_work_root(spark, "upsert"))
+    wh = warehouse_for(spark, root, "upsert")
     wh.write_version(merged, "raw_works", BATCH_ID)
     wh.log_event(BATCH_ID, "success")
     return wh.current("raw_works")
@@ -273,7 +279,10 @@ def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
     """State after a good load of all record lines for extraction 6."""
     key = ingest_jobs.state_key_for(spark, spec_of(spark, root, STANDARD_SPEC))
     new_value = incremental.batch_watermark(stamped(spark, root)).first().new_watermark
-    return incremental.advance_watermark(state_of(spark, root), key, new_value, STATE_UPDATED_AT)
+    wh = warehouse_for(spark, root, "state")
+    wh.write_version(incremental.advance_watermark(wh.current("pipeline_state"), key, new_value, STATE_UPDATED_AT), "pipeline_state", BATCH_ID)
+    wh.log_event(BATCH_ID, "success")
+    return wh.current("pipeline_state")
 
 
 def run_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -349,6 +358,29 @@ def run_full_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recover_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The work table after a load, rebuilt from the given one and the load's archive alone."""
+    wh = warehouse_for(spark, root, "recover")
+    load = ingest_jobs.ingest_batch(wh, lines_of(spark, root), spec_of(spark, root, STANDARD_SPEC), BATCH_ID, INGESTED_AT)
+    return upkeep.recover_from_archive(bronze_of(spark, root), load.raw_file, BATCH_ID, INGESTED_AT)
+
+
+def renormalize_works(spark: SparkSession, root: str) -> DataFrame:
+    """raw_works normalised again from the payloads it keeps."""
+    return upkeep.renormalize_works(warehouse_for(spark, root, "renormalize"), "renormalize")
+
+
+def load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Works that loading every record line adds to raw_works or really changes."""
+    return changes.load_changes(bronze_of(spark, root), staged_batch(spark, root, "changes"), order=landed.ARRIVAL_ORDER)
+
+
+def citation_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each work's citation count held, written as a table."""
+    history = changes.citation_history(bronze_of(spark, root), stamped(spark, root), order=landed.ARRIVAL_ORDER)
+    return files.materialize_table(history, new_work_root(spark, "history"), "gold", "citation_history")
+
+
 # ---- models ---------------------------------------------------------------------
 def valid_works(spark: SparkSession, root: str) -> DataFrame:
     """raw_works rows that pass validation, normalised."""
@@ -401,6 +433,12 @@ def topic_trends(spark: SparkSession, root: str) -> DataFrame:
     return analytics.topic_trends(analytics.match_topics(silver(spark, root), topics_of(spark, root)))
 
 
+def unmatched_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Two-word title phrases of valid works that no topic keyword matches."""
+    works_ = silver(spark, root)
+    return analytics.unmatched_phrases(works_, analytics.match_topics(works_, topics_of(spark, root)))
+
+
 def author_productivity(spark: SparkSession, root: str) -> DataFrame:
     """Valid works and citations per ORCID."""
     works_ = silver(spark, root)
@@ -487,6 +525,16 @@ def metrics_report(spark: SparkSession, root: str) -> DataFrame:
     return report.metrics_report(derived(spark, root), incremental.run_ledger(events_of(spark, root)), GENERATED_AT)
 
 
+def refresh_latest_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report published before and after a load at one location; what stands there in the end."""
+    location = new_work_root(spark, "latest-report")
+    ledger = incremental.run_ledger(events_of(spark, root))
+    first = report.metrics_report(derived(spark, root), ledger, GENERATED_AT)
+    files.publish_report(first, location)
+    second = report.metrics_report(derived(spark, root, upsert_works(spark, root)), ledger, REFRESHED_AT)
+    return files.read_report(spark, files.publish_report(second, location), second.schema)
+
+
 def inspect_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined works as a person reviews them."""
     return report.inspect_quarantine(quarantine(spark, root))

@@ -21,6 +21,7 @@ Only scalars (the watermark, three counts) reach the Spark driver.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -124,6 +125,8 @@ class LoadResult:
     new_watermark: str | None
     state_key: str | None = None
     spec_id: int | None = None
+    indexed_until: str | None = None  # the batch's own greatest index time
+    raw_file: str | None = None  # where the batch's payloads are archived
 
 
 def prepare_batch(lines: DataFrame, batch_id: str, ingested_at) -> DataFrame:
@@ -193,7 +196,9 @@ def ingest_batch(
         selected.write.mode("overwrite").parquet(staging)
         selected = spark.read.parquet(staging)
 
-        archive_raw_batch(selected, f"{warehouse.root}/archive", batch_id, payload="raw_payload")
+        # A line break in a payload can only be white space between its tokens.
+        archived = selected.orderBy(*ARRIVAL).select(F.translate("raw_payload", "\n", " ").alias("payload"))
+        raw_file = archive_raw_batch(archived, f"{warehouse.root}/archive", batch_id)
         if write_rejects and rejects is not None:
             rejects.drop("landed_at").write.mode("overwrite").parquet(warehouse.batch_path("rejects", batch_id))
 
@@ -201,10 +206,12 @@ def ingest_batch(
         summary = selected.agg(F.count(F.lit(1)).alias("n"), iso_utc_seconds(F.max("indexed_at")).alias("wm")).first()
         fetched, new_value = int(summary.n), summary.wm
 
+        result = LoadResult(
+            batch_id, mode, watermark_at, fetched, int(counts.inserted), int(counts.updated), new_value or saved_text, key, spec.spec_id,
+            new_value, raw_file,
+        )
         if not commit:
-            return LoadResult(
-                batch_id, mode, watermark_at, fetched, int(counts.inserted), int(counts.updated), new_value or saved_text, key, spec.spec_id
-            )
+            return result
         new_works = upsert(current, selected.select(*BRONZE_COLUMNS, *ARRIVAL, "line_id"), order=ARRIVAL, columns=BRONZE_COLUMNS)
         warehouse.write_version(new_works, "raw_works", batch_id)
         new_state = advance_watermark(state, key, new_value, utc_now())
@@ -221,9 +228,7 @@ def ingest_batch(
     except Exception as exc:
         warehouse.log_event(batch_id, "failed", query=spec.query, fetched_count=0, inserted_count=0, updated_count=0, error_message=f"{type(exc).__name__}: {exc}")
         raise
-    return LoadResult(
-        batch_id, mode, watermark_at, fetched, int(counts.inserted), int(counts.updated), new_value or saved_text, key, spec.spec_id
-    )
+    return result
 
 
 def result_frame(spark, results: list[LoadResult], with_spec: bool = False) -> DataFrame:
@@ -258,12 +263,35 @@ def ingest_all_specs(
     state0 = warehouse.current("pipeline_state", committed)
     stamped, rejects = stage_batch(lines, warehouse.batch_path("lines", f"{batch_prefix}-all"), batch_prefix, ingested_at)
     rejects.drop("landed_at").write.mode("overwrite").parquet(warehouse.batch_path("rejects", f"{batch_prefix}-all"))
+
     def plan(spec: ExtractionSpec) -> LoadResult:
         batch_id = f"{batch_prefix}-spec-{spec.spec_id}"
         return ingest_batch(
             warehouse, lines, spec, batch_id, ingested_at, stamped=stamped, current=start, state=state0, write_rejects=False, commit=False
         )
 
+    final_id = f"{batch_prefix}-all"
+    warehouse.log_event(final_id, "running")
+    try:
+        results = _load_together(warehouse, specs, plan, start, state0, final_id)
+    except Exception as exc:
+        own = [final_id, *(f"{batch_prefix}-spec-{spec.spec_id}" for spec in specs)]
+        left_open = warehouse.ledger().where(F.col("batch_id").isin(own) & (F.col("status") == "running")).select("batch_id").collect()
+        warehouse.log_events([(r.batch_id, "failed", dict(error_message=f"{type(exc).__name__}: {exc}")) for r in left_open])
+        raise
+    return results
+
+
+def _load_together(
+    warehouse: Warehouse,
+    specs: list[ExtractionSpec],
+    plan: Callable[[ExtractionSpec], LoadResult],
+    start: DataFrame,
+    state0: DataFrame,
+    final_id: str,
+) -> list[LoadResult]:
+    """Stage every spec's selection with ``plan``, then commit them as one load."""
+    spark = warehouse.spark
     # The specs' selections are independent small jobs over the staged batch;
     # submitting them from a few threads lets Spark run them side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(PLANNING_THREADS, len(specs)))) as pool:
@@ -272,19 +300,16 @@ def ingest_all_specs(
     for r in results:
         part = spark.read.parquet(warehouse.batch_path("staging", r.batch_id))
         union = part if union is None else union.unionByName(part)
-    final_id = f"{batch_prefix}-all"
     union = union.dropDuplicates(["line_id"])
     final = upsert(start, union.select(*BRONZE_COLUMNS, *ARRIVAL, "line_id"), order=ARRIVAL, columns=BRONZE_COLUMNS)
     warehouse.write_version(final, "raw_works", final_id)
     state = state0
     for r in results:
-        if r.fetched > 0 and r.new_watermark is not None:
-            state = advance_watermark(state, r.state_key, r.new_watermark, utc_now())
+        state = advance_watermark(state, r.state_key, r.indexed_until, utc_now())
     warehouse.write_version(state, "pipeline_state", final_id)
     finished = [
         (r.batch_id, "success", dict(query=spec.query, fetched_count=r.fetched, inserted_count=r.inserted, updated_count=r.updated))
         for spec, r in zip(specs, results)
     ]
-    warehouse.log_event(final_id, "running")
     warehouse.log_events(finished + [(final_id, "success", dict(fetched_count=sum(r.fetched for r in results)))])
     return results

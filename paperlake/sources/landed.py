@@ -48,6 +48,16 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(with_file_positions(file_columns(raw)))
 
 
+def read_archived_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a load's archive; ``line_id`` is their rank in it, which is their arrival order.
+
+    The archive's files were written together, so their names order them, not
+    their modification times; ``landed_at`` is the same for all.
+    """
+    raw = file_columns(spark.read.option("lineSep", "\n").text(path))
+    return number_lines(with_file_positions(raw.withColumn("landed_at", F.lit(0).cast("timestamp"))))
+
+
 def file_columns(raw: DataFrame) -> DataFrame:
     """Text-source rows as payload, file name, landing time and split start.
 
