@@ -12,7 +12,7 @@ from paperlake.session import shared_dir_for
 
 MEASURES = (
     "doc_id long, host string, row_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, lines array<long>, line_words array<long>, lowest long, next_lowest long"
+    "n_repeat_words long, lines array<long>, line_words array<long>, text_hash long"
 )
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _NOT_FIRST_BYTE = np.arange(256) & 0xC0 == 0x80
@@ -57,9 +57,7 @@ def measure_texts(batches):
             size = np.add.reduceat(size, heads) if len(heads) else size
             text, line = text[heads], line[heads].view(np.int64)
             cuts = np.searchsorted(text, np.arange(rows + 1))
-            count = np.diff(cuts)
-            lowest = pa.array(np.append(line, 0)[cuts[:-1]], mask=count < 1)
-            after = pa.array(np.append(line, [0, 0])[cuts[:-1] + 1], mask=count < 2)
+            whole = pa.array(hash_bytes(words.data, words.bounds[:-1], words.bounds[1:]).view(np.int64))
             points = _per_text(~_NOT_FIRST_BYTE[words.data] & ~_WHITE[words.data], words.bounds)
             numbers = [
                 np.diff(words.offsets),
@@ -71,7 +69,7 @@ def measure_texts(batches):
             lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x, pa.int64())) for x in (line, size)]
             part = [x.slice(words.first_row, rows) for x in batch.columns[:3]]
             names = [field.split()[0] for field in MEASURES.split(", ")]
-            yield pa.RecordBatch.from_arrays([*part, *(pa.array(x, pa.int64()) for x in numbers), *lists, lowest, after], names)
+            yield pa.RecordBatch.from_arrays([*part, *(pa.array(x, pa.int64()) for x in numbers), *lists, whole], names)
 
 
 def _row_hash(host: str) -> Column:
@@ -85,9 +83,8 @@ def judge_documents(
 
     Lines are compared by their lower-cased words. A line is common when it
     stands in more than ``min_documents`` distinct documents of its host and in
-    more than ``max_share`` of them. Copies count once: documents are told
-    apart by their lowest other line hash, which near copies nearly always
-    share. ``common`` holds the line hashes to remove; ``n_common_words`` their
+    more than ``max_share`` of them. Exact copies of a text count once.
+    ``common`` holds the line hashes to remove; ``n_common_words`` their
     words; ``kept`` is false if fewer than ``min_left`` of the words remain, or
     if ``base_failed``: fewer than 10 words, or over a fifth of the words in
     5-word sequences that the text repeats.
@@ -98,11 +95,10 @@ def judge_documents(
     shared_dir_for(df.sparkSession)
     measures = df.select(F.col("doc_id").cast("long"), F.coalesce(F.concat(F.lit("="), host), F.lit("")).alias("host"), _row_hash(host), "text")
     measures = measures.mapInArrow(measure_texts, MEASURES).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    held = measures.select("row", "host", "lowest", "next_lowest", F.explode(F.arrays_zip("lines", "line_words")).alias("held"))
+    held = measures.select("row", "host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("held"))
     held = held.select("*", F.col("held.lines").alias("line"), F.col("held.line_words").alias("words"))
-    other = F.when(F.col("line") == F.col("lowest"), F.col("next_lowest")).otherwise(F.col("lowest"))
-    spread = held.select("host", "line", other.alias("other")).distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    hosts = measures.select("host", "lowest").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
+    spread = held.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    hosts = measures.select("host", "text_hash").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     common = spread.where(F.col("documents") > min_documents).join(hosts, "host")
     common = common.where(F.col("documents") > F.col("host_documents") * max_share).select("host", "line").checkpoint()
     found = held.select("row", "host", "line", "words").join(common, ["host", "line"])
@@ -111,7 +107,7 @@ def judge_documents(
     judged = measures.join(found, "row", "left").withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
     left = F.col("n_words") - F.col("n_common_words") >= F.col("n_words") * min_left
     judged = judged.withColumn("base_failed", failed).withColumn("kept", ~failed & left)
-    return judged.drop("row", "lines", "line_words", "lowest", "next_lowest")
+    return judged.drop("row", "lines", "line_words", "text_hash")
 
 
 def _without_lines(batches):
