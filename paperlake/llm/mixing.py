@@ -34,7 +34,8 @@ def source_targets(sizes: DataFrame, weight: Column, share: float, max_epochs: f
     left = F.sum("source_size").over(everything) * F.lit(float(share)) - (F.sum("most").over(order) - F.col("most"))
     weights = F.sum("weight").over(everything) - (F.sum("weight").over(order) - F.col("weight"))
     levelled = limited.withColumn("level", left / weights).withColumn("full", F.col("level") >= F.col("ratio"))
-    level = F.min_by(F.when(~F.col("full"), F.col("level")), F.when(~F.col("full"), F.col("ratio"))).over(everything)
+    # Past the first source that isn't full, the running level only falls.
+    level = F.max(F.when(~F.col("full"), F.col("level"))).over(everything)
     target = F.when(F.col("full"), F.col("most")).otherwise(F.least(level * F.col("weight"), F.col("most")))
     return levelled.select("source", "source_size", target.alias("target"))
 

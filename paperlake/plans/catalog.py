@@ -21,7 +21,7 @@ from paperlake.operators.ordering import with_global_rank
 from paperlake.plans import build as build_jobs
 from paperlake.plans import ingest as ingest_jobs
 from paperlake.plans import replay as replay_jobs
-from paperlake.plans import upkeep
+from paperlake.plans import refresh, upkeep
 from paperlake.schemas import BRONZE_COLUMNS, BRONZE_WORKS, EXTRACTION_SPECS, PIPELINE_STATE, RUN_EVENTS, TOPIC_DICTIONARY
 from paperlake.session import new_work_root
 from paperlake.sources import files
@@ -255,19 +255,19 @@ def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
     return latest.join(ranked, "line_id").select("source_record_key", "line_id", "arrival_seq")
 
 
-def upsert_works(spark: SparkSession, root: str) -> DataFrame:
-    """raw_works after upserting every record line as one batch, written and read back."""
-    batch = staged_batch(spark, root, "upsert-batch")
-    merged = incremental.upsert(
-        bronze_of(spark, root),
-        batch,
-        order=["landed_at", "file_name", "line_no"],
-        columns=BRONZE_COLUMNS,
-    )
-    wh = warehouse_for(spark, root, "upsert")
+def _upserted(spark, root, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """The work table after upserting every record line, written and read back, and the batch."""
+    batch = staged_batch(spark, root, f"{purpose}-batch")
+    merged = incremental.upsert(bronze_of(spark, root), batch, order=landed.ARRIVAL_ORDER, columns=BRONZE_COLUMNS)
+    wh = warehouse_for(spark, root, purpose)
     wh.write_version(merged, "raw_works", BATCH_ID)
     wh.log_event(BATCH_ID, "success")
-    return wh.current("raw_works")
+    return wh.current("raw_works"), batch
+
+
+def upsert_works(spark: SparkSession, root: str) -> DataFrame:
+    """raw_works after upserting every record line as one batch, written and read back."""
+    return _upserted(spark, root, "upsert")[0]
 
 
 def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -381,6 +381,37 @@ def citation_history(spark: SparkSession, root: str) -> DataFrame:
     return files.materialize_table(history, new_work_root(spark, "history"), "gold", "citation_history")
 
 
+def export_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Valid works exported by month, kept current over a load; papers, citations and whether the load rewrote the month."""
+    path = new_work_root(spark, "export")
+    refresh.export_by_month(silver(spark, root), path)
+    current, batch = _upserted(spark, root, "export-load")
+    keys = batch.select("source_record_key").distinct()
+    loaded = models.valid_works(current.join(keys, "source_record_key", "left_semi"), AS_OF)
+    months = refresh.refresh_export(path, loaded, keys)
+    by_month = refresh.read_export(spark, path).groupBy("publication_month")
+    totals = by_month.agg(F.count(F.lit(1)).alias("paper_count"), F.sum("citation_count").alias("total_citations"))
+    return totals.withColumn("rewritten", F.col("publication_month").cast("string").isin(months))
+
+
+def refresh_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """The groups of the monthly, publisher and topic tables that a load changes, after refreshing only these."""
+    out = new_work_root(spark, "aggregates")
+    files.materialize_table(silver(spark, root), out, "silver", "before")
+    current, batch = _upserted(spark, root, "aggregates-load")
+    files.materialize_table(models.valid_works(current, AS_OF), out, "silver", "after")
+    before, after = (spark.read.parquet(f"{out}/silver/{name}") for name in ("before", "after"))
+    changed = None
+    for aggregate in refresh.standard_aggregates(topics_of(spark, root)):
+        old = files.materialize_table(aggregate.build(aggregate.rows(before)), out, "gold", aggregate.name)
+        new, touched = refresh.refresh_aggregate(aggregate, old, before, after, batch)
+        new = files.materialize_table(new, out, "gold_refreshed", aggregate.name)
+        sides = (table.join(touched, aggregate.group, "left_semi") for table in (old, new))
+        part = refresh.group_changes(aggregate.name, aggregate.group, *sides)
+        changed = part if changed is None else changed.unionByName(part)
+    return changed
+
+
 # ---- models ---------------------------------------------------------------------
 def valid_works(spark: SparkSession, root: str) -> DataFrame:
     """raw_works rows that pass validation, normalised."""
