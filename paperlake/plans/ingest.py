@@ -172,14 +172,16 @@ def ingest_batch(
     ``current``/``state`` a fixed starting table and state; by default they
     come from the warehouse's last successful load. With ``commit`` false the
     selection is staged, archived and counted but no table is written and
-    the run stays open, for a caller that commits several loads together.
+    the run stays open, for a caller that commits several loads together. The
+    id of a load that is already committed is refused before anything is logged.
     """
     spark = lines.sparkSession
+    if warehouse.is_committed(batch_id):
+        raise ValueError(f"load {batch_id} is already committed")
     refresh = spec.full_refresh if full_refresh is None else full_refresh
     if state is None or current is None:
-        committed = warehouse.committed_batches()
-        state = state if state is not None else warehouse.current("pipeline_state", committed)
-        current = current if current is not None else warehouse.current("raw_works", committed)
+        state = state if state is not None else warehouse.current("pipeline_state")
+        current = current if current is not None else warehouse.current("raw_works")
     key = state_key_for(spark, spec)
     saved_text, saved_at = saved_watermark(state, key)
     watermark_at = None if refresh else saved_at
@@ -258,9 +260,8 @@ def ingest_all_specs(
     holds one row per distinct key.
     """
     spark = lines.sparkSession
-    committed = warehouse.committed_batches()
-    start = warehouse.current("raw_works", committed)
-    state0 = warehouse.current("pipeline_state", committed)
+    start = warehouse.current("raw_works")
+    state0 = warehouse.current("pipeline_state")
     stamped, rejects = stage_batch(lines, warehouse.batch_path("lines", f"{batch_prefix}-all"), batch_prefix, ingested_at)
     rejects.drop("landed_at").write.mode("overwrite").parquet(warehouse.batch_path("rejects", f"{batch_prefix}-all"))
 

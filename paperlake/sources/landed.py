@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from paperlake.functions import jsonfields as J
 from paperlake.operators.ordering import with_global_rank
@@ -30,6 +31,8 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(lines)
 
 
+COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+
 # A landing with at most this many files has its per-file table broadcast.
 MAX_BROADCAST_FILES = 200_000
 # Beyond that, files with more lines than this are broadcast on their own.
@@ -39,10 +42,11 @@ HOT_FILE_ROWS = 5_000_000
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON-lines files under ``path`` as landed lines.
 
-    ``file_name`` is the file's path and ``landed_at`` its modification
-    time. Lines are split on '\\n' only. ``line_id`` is the line's 1-based
-    rank in arrival order (landing time, file, position) and ``line_no`` its
-    1-based number within the file.
+    ``file_name`` is the file's path. ``landed_at`` is the time that a folder
+    ``landed_at=YYYYMMDDTHHMMSS[.ffffff]`` above it names in UTC, else its
+    modification time. Lines are split on '\\n' only. ``line_id`` is the line's
+    1-based rank in arrival order (landing time, file, position) and ``line_no``
+    its 1-based number within the file.
     """
     raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     return number_lines(with_file_positions(file_columns(raw)))
@@ -64,11 +68,14 @@ def file_columns(raw: DataFrame) -> DataFrame:
     Works on a batch or a streaming text source; the file facts come from
     the source's ``_metadata`` column.
     """
+    named = F.regexp_extract("_metadata.file_path", r"/landed_at=(\d{8}T\d{6}(?:\.\d{6})?)/", 1)
+    named = F.try_to_timestamp(named, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]"))
     return raw.select(
         F.col("value").alias("payload"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.coalesce(named, "_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("_split"),
+        F.when(~F.col("_metadata.file_path").rlike(COMPRESSED), F.col("_metadata.file_size")).alias("_size"),
     )
 
 
@@ -96,19 +103,27 @@ def number_lines(
     total/``hot_file_rows``, are broadcast (after a count check) and the
     rest are joined by file name, so no join group exceeds
     ``hot_file_rows`` lines.
+
+    The text source drops a byte-order mark at the start of a file. A file that
+    is so much larger than its lines gets it back on its first line, which then
+    is no record, as elsewhere in a file.
     """
+    size = F.max("_size") if "_size" in positioned.columns else F.lit(None)
+    marked = F.coalesce((size - F.sum(F.octet_length("payload") + F.lit(1).cast("long"))).between(2, 3), F.lit(False))
     order = [F.col(c).asc() for c in ("landed_at", "file_name", "_split", "_position")]
     ranked = with_global_rank(positioned, order, "line_id")
-    files = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    files = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"), marked.alias("_marked"))
     if files.limit(max_broadcast_files + 1).count() <= max_broadcast_files:
-        numbered = ranked.join(F.broadcast(files.select("file_name", "_first")), "file_name")
+        numbered = ranked.join(F.broadcast(files.drop("_lines")), "file_name")
     else:
-        hot = files.where(F.col("_lines") > hot_file_rows).select("file_name", "_first")
-        cold = files.where(F.col("_lines") <= hot_file_rows).select("file_name", "_first")
+        hot = files.where(F.col("_lines") > hot_file_rows).drop("_lines")
+        cold = files.where(F.col("_lines") <= hot_file_rows).drop("_lines")
         if hot.limit(max_broadcast_files + 1).count() <= max_broadcast_files:
             hot = F.broadcast(hot)
         numbered = ranked.join(hot, "file_name").unionByName(ranked.join(cold, "file_name"))
-    return numbered.withColumn("line_no", F.col("line_id") - F.col("_first") + 1).select(*LINE_COLUMNS)
+    numbered = numbered.withColumn("line_no", F.col("line_id") - F.col("_first") + 1)
+    whole = F.when(F.col("_marked") & (F.col("line_no") == 1), F.concat(F.lit("\ufeff"), "payload")).otherwise(F.col("payload"))
+    return numbered.withColumn("payload", whole).select(*LINE_COLUMNS)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -149,6 +164,19 @@ def read_records(lines: DataFrame) -> DataFrame:
     return with_global_rank(records, arrival_order(), "arrival_seq")
 
 
+def route_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write record lines and rejects to folders of their own under ``root``, parsed once; both read back.
+
+    Records come with their arrival rank, see ``read_records``.
+    """
+    spark = lines.sparkSession
+    parsed = lines.withColumn("is_record", J.parse_record(F.col("payload")).isNotNull())
+    parsed.write.partitionBy("is_record").parquet(f"{root}/lines")
+    stored = spark.read.schema(StructType([*LANDED_LINES.fields, StructField("is_record", BooleanType())])).parquet(f"{root}/lines")
+    records = with_global_rank(stored.where("is_record").select(*LINE_COLUMNS), arrival_order(), "arrival_seq")
+    return records, stored.where("not is_record").select("line_id", "file_name", "line_no", "payload")
+
+
 def reject_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not records: blank, invalid JSON, not an object, repeated names."""
     return parsed_lines(lines).where(F.col("record").isNull()).select("line_id", "file_name", "line_no", "payload")

@@ -5,9 +5,9 @@ whole on each build. The keyed work table and the saved state change with
 every load, and Parquet cannot be overwritten while it is read, so each load
 writes them to a fresh folder ``<root>/<layer>/<name>/_batches/<batch_id>``.
 A load counts only once its ``success`` event is in the run log
-(``<root>/ops/run_events``, one small file per event); readers use the
-version of the latest successful load, so a failed load leaves both tables
-as they were.
+(``<root>/ops/run_events``, one small file per event). That event names the
+tables that the load wrote, so readers find the latest version with one
+look-up, and a failed load leaves both tables as they were.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ import threading
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from paperlake.operators.incremental import run_ledger
 from paperlake.schemas import BRONZE_WORKS, LAYER_TABLES, PIPELINE_STATE, RUN_EVENTS
 
 VERSIONED = {"raw_works": BRONZE_WORKS, "pipeline_state": PIPELINE_STATE}
+LOGGED = StructType([*RUN_EVENTS.fields, StructField("tables", ArrayType(StringType()))])
 
 
 def utc_now() -> datetime:
@@ -44,6 +44,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
         self._event_seq = 0
+        self._written: dict[str, set[str]] = {}  # tables that open loads have written
         self._lock = threading.Lock()
 
     # ---- paths -------------------------------------------------------
@@ -75,6 +76,7 @@ class Warehouse:
         with self._lock:
             self._event_seq += 1
             seq = self._event_seq
+            tables = sorted(self._written.pop(batch_id, ())) if status == "success" else None
         at = event_at or utc_now()
         event_id = int(at.timestamp() * 1_000_000) * 1000 + seq % 1000
         return (
@@ -88,6 +90,7 @@ class Warehouse:
             fields.get("inserted_count"),
             fields.get("updated_count"),
             fields.get("error_message"),
+            tables,
         )
 
     def log_event(self, batch_id: str, status: str, event_at: datetime | None = None, **fields) -> None:
@@ -101,21 +104,21 @@ class Warehouse:
         rows = [self._event_row(b, s, event_at, f) for b, s, f in events]
         first = events[0]
         path = f"{self.table_path('run_events')}/{first[0]}-{first[1]}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame(rows, RUN_EVENTS).coalesce(1).write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame(rows, LOGGED).coalesce(1).write.mode("errorifexists").parquet(path)
 
     def own_events(self) -> DataFrame:
         """The events that this warehouse's loads have logged."""
         path = self.table_path("run_events")
         try:
-            return self.spark.read.schema(RUN_EVENTS).parquet(f"{path}/*")
+            return self.spark.read.schema(LOGGED).parquet(f"{path}/*")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            return self.spark.createDataFrame([], RUN_EVENTS)
+            return self.spark.createDataFrame([], LOGGED)
 
     def events(self) -> DataFrame:
         """Every logged event: the initial run log, if given, then this warehouse's own."""
-        own = self.own_events()
+        own = self.own_events().drop("tables")
         if "run_events" in self.initial:
             return self.initial["run_events"].select(*RUN_EVENTS.fieldNames()).unionByName(own)
         return own
@@ -123,21 +126,13 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return run_ledger(self.events())
 
-    def committed_batches(self) -> list[str]:
-        """Ids of this warehouse's successful loads, oldest commit first.
+    def committed(self) -> DataFrame:
+        """This warehouse's successful loads: batch_id, tables and the order of their commits.
 
         An initial run log tells of loads whose versions are not kept here.
         """
-        rows = (
-            self.own_events()
-            .where(F.col("status") == "success")
-            .groupBy("batch_id")
-            .agg(F.max(F.struct("event_at", "event_id")).alias("o"))
-            .orderBy("o")
-            .select("batch_id")
-            .collect()
-        )
-        return [r.batch_id for r in rows]
+        order = F.struct("event_at", "event_id").alias("commit_order")
+        return self.own_events().where("status = 'success'").select("batch_id", "tables", order)
 
     def is_committed(self, batch_id: str) -> bool:
         return (
@@ -146,28 +141,27 @@ class Warehouse:
 
     # ---- versioned keyed tables --------------------------------------
     def write_version(self, df: DataFrame, name: str, batch_id: str) -> str:
-        """Write a load's new version of a keyed table; uncommitted leftovers are replaced."""
+        """Write a load's new version of a keyed table; uncommitted leftovers are replaced.
+
+        Readers see it once this warehouse logs the load's success.
+        """
         path = self.version_path(name, batch_id)
         df.write.mode("overwrite").parquet(path)
+        with self._lock:
+            self._written.setdefault(batch_id, set()).add(name)
         return path
 
-    def current(self, name: str, committed: list[str] | None = None) -> DataFrame:
-        """The table as the latest successful load left it."""
-        committed = self.committed_batches() if committed is None else committed
-        for batch_id in reversed(committed):
-            path = self.version_path(name, batch_id)
-            if self._exists(path):
-                return self.spark.read.schema(VERSIONED[name]).parquet(path)
-        if name in self.initial:
-            return self.initial[name]
-        return self.spark.createDataFrame([], VERSIONED[name])
-
-    def _exists(self, path: str) -> bool:
-        """Whether a version was written; one that is there but can't be read is an error."""
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return False
-            raise
+    def current(self, name: str, more: StructType | None = None) -> DataFrame:
+        """The table as the latest successful load left it.
+
+        ``more`` names columns that some loads keep beside the table's own; they are null where not kept.
+        """
+        schema = StructType([*VERSIONED[name].fields, *(more.fields if more else [])])
+        wrote = self.committed().where(F.array_contains("tables", name))
+        latest = wrote.agg(F.max_by("batch_id", "commit_order")).first()[0]
+        if latest is not None:
+            return self.spark.read.schema(schema).parquet(self.version_path(name, latest))
+        if name not in self.initial:
+            return self.spark.createDataFrame([], schema)
+        missing = [f for f in (more.fields if more else []) if f.name not in self.initial[name].columns]
+        return self.initial[name].withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})

@@ -265,6 +265,22 @@ def test_read_landed_files_numbers_lines_per_file(spark):
     assert {r.line_id for r in landed.record_lines(landed.read_landed_files(spark, root)).collect()} == {1, 3, 4, 6}
 
 
+def test_byte_order_marks_stay_with_their_lines(spark, tmp_path):
+    # Made-up files: a mark before the first line, one inside a file, and files without, with and without an end of line.
+    bodies = {"first": b"\xef\xbb\xbf{}\n{}\n", "inside": b"{}\n\xef\xbb\xbf{}", "none": b"{}\n{}", "ended": b"{}\n{}\n", "alone": b"\xef\xbb\xbf{}"}
+    folder = tmp_path / "landed_at=20260102T030405.000006"
+    folder.mkdir()
+    for name, body in bodies.items():
+        (folder / name).write_bytes(body)
+    lines = landed.read_landed_files(spark, str(tmp_path))
+    assert {r.landed_at.isoformat() for r in lines.collect()} == {"2026-01-02T03:04:05.000006"}
+    records, rejects = landed.route_lines(lines, str(tmp_path / "out"))
+    place = lambda rows: sorted((r.file_name.rsplit("/", 1)[-1], r.line_no) for r in rows.collect())
+    assert place(rejects) == [("alone", 1), ("first", 1), ("inside", 2)]
+    assert place(records) == [("ended", 1), ("ended", 2), ("first", 2), ("inside", 1), ("none", 1), ("none", 2)]
+    assert sorted(r.arrival_seq for r in records.collect()) == list(range(1, 7))
+
+
 def test_line_numbers_when_files_are_split_into_hot_and_cold(spark):
     from pyspark.sql import functions as F
 

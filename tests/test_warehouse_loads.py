@@ -15,7 +15,8 @@ from paperlake.plans.ingest import ExtractionSpec, ingest_batch
 from paperlake.plans.replay import replay_archive
 from paperlake.schemas import BRONZE_COLUMNS, LANDED_LINES
 from paperlake.sources.warehouse import Warehouse
-from paperlake.streaming.ingest import StreamSelection, ingest_stream
+from paperlake.sources.landed import file_columns
+from paperlake.streaming.ingest import StreamSelection, fold_loads, load_landed_files, load_micro_batch
 
 
 def lines_df(spark, files):
@@ -81,9 +82,9 @@ def test_archive_is_never_overwritten(spark, warehouse):
     spec = ExtractionSpec(from_pub_date="2020-01-01")
     lines = lines_df(spark, {"f1": (datetime(2026, 6, 1), [rec("10.1/a", "2025-01-01T00:00:00Z")])})
     ingest_batch(warehouse, lines, spec, "b1", "2026-06-01T00:00:00Z")
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="already committed"):
         ingest_batch(warehouse, lines, spec, "b1", "2026-06-01T00:00:00Z")
-    assert [r.status for r in warehouse.ledger().collect()] == ["failed"]
+    assert [r.status for r in warehouse.ledger().collect()] == ["success"]
     assert spark.read.text(f"{warehouse.root}/archive/b1").count() == 1
     assert warehouse.current("raw_works").count() == 1
 
@@ -122,11 +123,40 @@ def test_stream_keeps_late_files_and_arrival_order(spark, warehouse, tmp_path):
         (landing / name).parent.mkdir(parents=True)
         (landing / name).write_text(json.dumps(rec(doi, "2025-01-01T00:00:00Z", title=[title])) + "\n")
         os.utime(landing / name, (landed, landed))
-    assert ingest_stream(spark, str(landing), warehouse, str(tmp_path / "one"), StreamSelection(), max_files_per_trigger=1).awaitTermination(300)
+    load_landed_files(spark, str(landing), warehouse, str(tmp_path / "one"), StreamSelection(), max_files_per_trigger=1, fold_every=2)
     assert {r.doi: r.title for r in warehouse.current("raw_works").collect()} == {"10.1/both": "Later by name", "10.1/old": "Old"}
 
     other = tmp_path / "other"
     other.mkdir()
     (other / "n").write_text(json.dumps(rec("10.1/new", "2025-01-01T00:00:00Z")) + "\n")
-    assert ingest_stream(spark, str(other), warehouse, str(tmp_path / "two"), StreamSelection()).awaitTermination(300)
+    load_landed_files(spark, str(other), warehouse, str(tmp_path / "two"), StreamSelection())
     assert {r.doi for r in warehouse.current("raw_works").collect()} == {"10.1/both", "10.1/old", "10.1/new"}
+
+
+def test_micro_batches_read_only_their_own_files(spark, warehouse, tmp_path):
+    def load(epoch, name, landed, title):
+        (tmp_path / name).write_text(json.dumps(rec("10.1/a", "2025-01-01T00:00:00Z", title=[title])) + "\n")
+        os.utime(tmp_path / name, (landed, landed))
+        load_micro_batch(warehouse, file_columns(spark.read.option("lineSep", "\n").text(str(tmp_path / name))), "s", epoch, StreamSelection())
+
+    load(0, "x", 1_780_000_000, "Second")
+    kept = {}
+    for part in Path(warehouse.batch_path("selected", "s-00000000")).glob("*.parquet"):
+        kept[part] = part.read_bytes()
+        part.write_bytes(b"damaged for the test")  # the next load would fail if it read this
+        (part.parent / f".{part.name}.crc").unlink(missing_ok=True)
+    load(1, "y", 1_770_000_000, "First")
+    for part, data in kept.items():
+        part.write_bytes(data)
+    assert fold_loads(warehouse, "s") == "s-00000001-folded"
+    assert [r.title for r in warehouse.current("raw_works").collect()] == ["Second"]
+    load(2, "z", 1_775_000_000, "Between")  # landed before what the table holds
+    fold_loads(warehouse, "s")
+    assert [r.title for r in warehouse.current("raw_works").collect()] == ["Second"]
+    load(3, "w", 1_785_000_000, "Third")
+    fold_loads(warehouse, "s")
+    assert fold_loads(warehouse, "s") is None
+    assert [r.title for r in warehouse.current("raw_works").collect()] == ["Third"]
+    counts = {r.batch_id: (r.fetched_count, r.inserted_count, r.updated_count) for r in warehouse.ledger().collect()}
+    assert counts["s-00000001-folded"] == (0, 1, 0) and counts["s-00000002-folded"] == (0, 0, 0) and counts["s-00000003-folded"] == (0, 0, 1)
+    assert counts["s-00000000"] == (1, None, None)
