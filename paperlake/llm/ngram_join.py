@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.components import connected_components
-from paperlake.llm.repeat_sketch import bits_for, build_repeat_sketch, may_repeat, sketch_bits
+from paperlake.llm.repeat_sketch import build_repeat_sketch, may_repeat, sketch_bits
 from paperlake.llm.token_trie import TokenTrie
 from paperlake.llm.words import hash_spans, mix, split_words, window_hashes, window_starts
-from paperlake.session import shared_dir_for
+from paperlake.session import new_work_root
 
 ORDER_CELLS = 1 << 20
 BLOCK = 256  # sets that one task holds as a prefix tree
@@ -53,16 +53,18 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
        estimated document frequency; two sets that link share one of the rarest
        of each. The smallest id that has such a shingle names its group; sets
        with the same rare shingles so meet once, not once per shingle.
-    3. In a group, the set with the commonest shingles is compared with all
-       others. Only sets that don't link with it need more work: they search
-       the whole group, block by block, each block being a prefix tree.
-
-    No step holds a whole group in one task, and members of a class found so
-    far are never paired with each other. Returns ``doc_id``, ``n_shingles``
-    and ``component_id``, the smallest id reachable, for each input row. Rows
-    with one id are one document; rows without id form no links.
+    3. Groups are cut into blocks, each a prefix tree that also holds the
+       group's centre, its set with the commonest shingles. Sets of a block
+       that link with the centre are of one class, and the others search the
+       tree. In groups of several blocks, these others then search all blocks.
+
+    Sets are written once; grouping moves ids only, and the sets go to their
+    blocks. No step holds a whole group in one task, and members of a class
+    found so far are never paired with each other. Returns ``doc_id``,
+    ``n_shingles`` and ``component_id``, the smallest id reachable, for each
+    input row. Rows with one id are one document; rows without id form no links.
     """
-    shared_dir_for(df.sparkSession)
+    spark, root = df.sparkSession, new_work_root(df.sparkSession, "ngrams")
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketch = build_repeat_sketch(docs, "text", partial(_set_hashes, size=size), sketch_bits(docs, "text"))
 
@@ -83,43 +85,24 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
                 columns = [ids, pa.array(n), pa.array(near), *(pa.array(x.view(np.int64)) for x in sums), shared]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "near", "sum1", "sum2", "shingles"])
 
-    sets = docs.mapInArrow(shared_shingles, "doc_id long, n_shingles long, near boolean, sum1 long, sum2 long, shingles array<long>").checkpoint()
+    listed = docs.mapInArrow(shared_shingles, "doc_id long, n_shingles long, near boolean, sum1 long, sum2 long, shingles array<long>")
+    listed.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/sets")
+    sets = spark.read.parquet(f"{root}/sets")
     near = F.col("near") & F.col("doc_id").isNotNull()
     alike = ["n_shingles", "sum1", "sum2"]
-    classes = sets.where(near).groupBy(*alike).agg(F.min("doc_id").alias("class_id")).checkpoint()
-    members = sets.where(near).join(classes, alike)
-    first = members.where("doc_id = class_id").select("class_id", "n_shingles", "shingles").checkpoint()
-    links = _links(_shared_by_classes(first, percent), percent).union(members.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).distinct())
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    copies = sets.where(near).select("doc_id", "row", *alike)
+    classes = copies.groupBy(*alike).agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    copies.select("doc_id", *alike).join(classes, alike).select("doc_id", "first").distinct().write.parquet(f"{root}/members")
+    members = spark.read.parquet(f"{root}/members")
+    links = _links(sets.where(near).select("row", "doc_id", "n_shingles", "shingles"), members.select("first.row").distinct(), percent, root)
+    found = connected_components(links.union(members.select("doc_id", "first.doc_id"))).withColumnRenamed("node", "doc_id")
     linked = sets.where(near).select("doc_id", "n_shingles").join(found, "doc_id")
     alone = sets.where(~near).select("doc_id", "n_shingles").withColumn("component", F.col("doc_id"))
     return linked.union(alone).withColumnRenamed("component", "component_id")
 
 
-def _listed(shingles: pa.Array):
-    yield shingles.flatten().to_numpy().view(np.uint64)
-
-
-def _shared_by_classes(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets without the shingles that only they hold, now that equal sets are one; those with too few left go."""
-    bits = bits_for(int(sets.agg(F.sum(F.size("shingles"))).first()[0] or 0))
-    sketch = build_repeat_sketch(sets, "shingles", _listed, bits)
-
-    def shared(batches):
-        for batch in batches:
-            kept = []
-            for n, row in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-                hashes = row.values.to_numpy()
-                again = hashes[may_repeat(sketch.value, hashes.view(np.uint64))]
-                kept.append(again if 100 * len(again) >= percent * n else None)
-            left = pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.list_(pa.int64()))], batch.schema.names)
-            yield left.filter(left.column(2).is_valid())
-
-    return sets.mapInArrow(shared, sets.schema).checkpoint()
-
-
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) between sets that link, enough to connect all that are connected."""
+def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataFrame:
+    """Edges (a, b) between the ids of the rows that ``firsts`` names, enough to connect all that are connected."""
     spark = sets.sparkSession
     cell = F.pmod("shingle", F.lit(ORDER_CELLS)).cast("int").alias("cell")
     counts = np.zeros(ORDER_CELLS, np.int64)
@@ -137,58 +120,76 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
                 needed = -(-percent * n // 100)
                 rare.append(ranked[: max(0, len(tokens) - needed + 1)])
                 common.append(float(often.mean()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rare, pa.list_(pa.int64())), pa.array(common)], ["class_id", "rare", "common"])
-
-    ordered = sets.mapInArrow(order, "class_id long, rare array<long>, common double").checkpoint()
-    held = ordered.select(F.explode("rare").alias("token"), "class_id")
-    lowest = held.groupBy("token").agg(F.min("class_id").alias("lowest"), F.max("class_id").alias("highest"))
-    lowest = lowest.where("lowest != highest").select("token", "lowest").checkpoint()
-    groups = held.join(lowest, "token").select("class_id", F.col("lowest").alias("group")).distinct()
-    grouped = sets.join(groups.join(ordered.drop("rare"), "class_id"), "class_id").checkpoint()
-
-    centre = grouped.groupBy("group").agg(F.max_by("class_id", F.struct("common", "class_id")).alias("centre"))
-    centre = grouped.join(centre.select("group", F.col("centre").alias("class_id")), ["group", "class_id"]).select(
-        "group", F.col("class_id").alias("centre"), F.col("shingles").alias("centre_shingles"), F.col("n_shingles").alias("centre_n")
-    ).checkpoint()
-
-    def compare(batches):
-        for batch in batches:
-            joined = []
-            for mine, other, n, m in zip(*(batch[c] for c in ("shingles", "centre_shingles", "n_shingles", "centre_n")), strict=True):
-                both = int(np.isin(mine.values.to_numpy(), other.values.to_numpy()).sum())
-                joined.append(100 * both >= percent * (n.as_py() + m.as_py() - both))
-            names = ["group", "class_id", "n_shingles", "shingles", "centre"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(joined, pa.bool_())], [*names, "joined"])
-
-    columns = "group long, class_id long, n_shingles long, shingles array<long>, centre long, joined boolean"
-    compared = grouped.join(centre, "group").mapInArrow(compare, columns).checkpoint()
-    star = compared.where("joined").select(F.col("class_id").alias("a"), F.col("centre").alias("b"))
-
-    sizes = compared.groupBy("group").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.ceil(F.sum((~F.col("joined")).cast("int")) / BLOCK).cast("int").alias("seekers")
-    ).where("seekers > 0").checkpoint()
-    spread = compared.join(sizes, "group").withColumn("place", F.xxhash64("class_id"))
-    stored = spread.withColumn("block", F.pmod("place", "blocks")).withColumn("seeker", F.explode(F.sequence(F.lit(0), F.col("seekers") - 1)))
-    seeking = spread.where("not joined").withColumn("seeker", F.pmod("place", "seekers")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["group", F.col("block").cast("int"), F.col("seeker").cast("int"), "class_id", "n_shingles", "shingles", "joined"]
-    parts = stored.select(*columns, F.lit(False).alias("seeks")).union(seeking.select(*columns, F.lit(True).alias("seeks")))
-
-    def search(table: pa.Table) -> pa.Table:
-        ids, seeks = table["class_id"].to_numpy(), table["seeks"].to_numpy()
-        sizes, joined = table["n_shingles"].to_pylist(), table["joined"].to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rare, pa.list_(pa.int64())), pa.array(common)], ["row", "rare", "common"])
+
+    ordered = sets.select("row", "n_shingles", "shingles").mapInArrow(order, "row long, rare array<long>, common double")
+    ordered.join(firsts, "row", "left_semi").write.parquet(f"{root}/rare")
+    ordered = spark.read.parquet(f"{root}/rare")
+    held = ordered.select(F.explode("rare").alias("token"), "row")
+    lowest = held.groupBy("token").agg(F.min("row").alias("group"), F.max("row").alias("highest"))
+    groups = held.join(lowest.where("group != highest").select("token", "group"), "token").select("row", "group").distinct()
+    groups.join(ordered.select("row", "common"), "row").write.parquet(f"{root}/groups")
+    groups = spark.read.parquet(f"{root}/groups")
+
+    facts = groups.groupBy("group").agg(
+        F.max_by("row", F.struct("common", "row")).alias("centre"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
+    )
+    places = groups.drop("common").join(facts, "group").withColumn("is_centre", F.col("row") == F.col("centre")).drop("centre")
+    own_block = F.pmod(F.xxhash64("row"), "blocks").cast("int")
+    in_blocks = places.withColumn("block", F.explode(F.when(F.col("is_centre"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block))))
+
+    def tree_of(table: pa.Table) -> tuple[list[np.ndarray], list[int], np.ndarray]:
+        """The table's sets as increasing places in the global order, commonest shingles first; sizes; scratch flags."""
         flat = table["shingles"].combine_chunks()
         values, back = np.unique(flat.flatten().to_numpy(), return_inverse=True)
         place = np.empty(len(values), np.uint32)
         place[np.lexsort((values, -frequency.value[values % ORDER_CELLS]))] = np.arange(len(values))
         cuts = np.concatenate([[0], np.cumsum([len(x) for x in flat])])
-        tokens = [np.sort(place[back[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        kept = np.flatnonzero(~seeks)
-        links: list[tuple[int, int]] = []
+        return [np.sort(place[back[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], table["n_shingles"].to_pylist(), np.zeros(len(values), bool)
+
+    def edges(found: list[tuple]) -> pa.Table:
+        return pa.table({name: pa.array([x[k] for x in found], pa.int64()) for k, name in enumerate(("a", "b", "group"))})
+
+    def search_block(table: pa.Table) -> pa.Table:
+        """Links within a block; with the group where a set has still to search the group's other blocks."""
+        ids, centre = table["doc_id"].to_pylist(), table["is_centre"].to_pylist().index(True)
+        tokens, sizes, held = tree_of(table)
+        near_centre = set(TokenTrie(tokens, sizes, [False] * len(ids)).links(tokens[centre], sizes[centre], percent, held)) | {centre}
+        found = [(ids[i], ids[centre], None) for i in near_centre if i != centre]
+        seeking = [i for i in range(len(ids)) if i not in near_centre]
+        if seeking:
+            trie = TokenTrie(tokens, sizes, [i in near_centre for i in range(len(ids))])
+            for i in seeking:
+                found += [(ids[i], ids[j], None) for j in trie.links(tokens[i], sizes[i], percent, held) if j != i]
+            if table["blocks"][0].as_py() > 1:
+                found += [(table["row"][i].as_py(), None, table["group"][0].as_py()) for i in seeking]
+        return edges(found)
+
+    placed = sets.join(in_blocks, "row").select("group", "block", "blocks", "row", "doc_id", "is_centre", "n_shingles", "shingles")
+    placed.groupBy("group", "block").applyInArrow(search_block, "a long, b long, group long").write.parquet(f"{root}/links")
+    links = spark.read.parquet(f"{root}/links")
+    seeking = links.where(F.col("group").isNotNull()).select(F.col("a").alias("row"), "group", F.lit(True).alias("seeks"))
+    links = links.where(F.col("group").isNull())
+    if seeking.isEmpty():
+        return links.select("a", "b")
+
+    # The sets left over search every block of their group, as many at a time as a block holds.
+    turns = seeking.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("turns"))
+    rest = places.join(turns, "group").join(seeking, ["group", "row"], "left").withColumn("seeks", F.coalesce("seeks", F.lit(False)))
+    own_turn = F.pmod(F.xxhash64("row"), "turns").cast("int")
+    stored = rest.select("*", own_block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), F.lit(False).alias("now"))
+    asking = rest.where("seeks").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), own_turn.alias("turn"), F.lit(True).alias("now"))
+
+    def search_other_blocks(table: pa.Table) -> pa.Table:
+        ids, now, seeks = table["doc_id"].to_pylist(), table["now"].to_numpy(), table["seeks"].to_pylist()
+        tokens, sizes, held = tree_of(table)
+        kept, found = np.flatnonzero(~now), []
         if len(kept):
-            trie = TokenTrie([tokens[i] for i in kept], [sizes[i] for i in kept], [joined[i] for i in kept])
-            held = np.zeros(len(values), bool)
-            for i in np.flatnonzero(seeks):
-                links += [(ids[i], ids[kept[j]]) for j in trie.links(tokens[i], sizes[i], percent, held) if ids[kept[j]] != ids[i]]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    return star.union(parts.groupBy("group", "block", "seeker").applyInArrow(search, "a long, b long"))
+            trie = TokenTrie([tokens[i] for i in kept], [sizes[i] for i in kept], [not seeks[i] for i in kept])
+            for i in np.flatnonzero(now):
+                found += [(ids[i], ids[kept[j]], None) for j in trie.links(tokens[i], sizes[i], percent, held) if ids[kept[j]] != ids[i]]
+        return edges(found)
+
+    parts = sets.join(stored.unionByName(asking), "row").select("group", "block", "turn", "doc_id", "seeks", "now", "n_shingles", "shingles")
+    more = parts.groupBy("group", "block", "turn").applyInArrow(search_other_blocks, "a long, b long, group long")
+    return links.union(more).select("a", "b")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from paperlake.llm.mixing import mix_sources, repeating_weights, take_mix, tempered_targets, word_count
@@ -24,6 +26,29 @@ def test_mix_takes_each_target_exactly(spark):
     assert abs(sum({r.source: r.target for r in rows}.values()) - 1.5 * total) < 1e-6 * total
 
 
+def plain_targets(sizes, weights, share, most):
+    """Share out by weight; what a full source can't take goes to the others, again and again."""
+    targets, left, open_ = {}, share * sum(sizes), set(range(len(sizes)))
+    while open_:
+        level = left / sum(weights[i] for i in open_)
+        full = {i for i in open_ if level * weights[i] >= most * sizes[i]}
+        for i in full or open_:
+            targets[i] = most * sizes[i] if full else level * weights[i]
+            left -= targets[i]
+        open_ -= full or open_
+    return targets
+
+
+def test_targets_match_a_plain_loop_also_for_tied_sources(spark):
+    rng = random.Random(2)
+    cases = [[1000, 400, 200], [900, 100, 100, 900, 50]] + [[rng.choice([50, 100, 200, 500, 1000]) for _ in range(rng.randint(1, 7))] for _ in range(12)]
+    for sizes in cases:
+        table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+        got = {int(r.source[1:]): r.target for r in repeating_weights(table, (5, 2, 1), 1.5, 2).collect()}
+        want = plain_targets(sizes, [(5, 2, 1)[i % 3] for i in range(len(sizes))], 1.5, 2)
+        assert got == {i: pytest.approx(v) for i, v in want.items()}, sizes
+
+
 def test_taken_rows_hold_the_taken_words(spark):
     docs = spark.createDataFrame(odd_corpus(6), SCHEMA).withColumn("size", word_count("text"))
     mixed = mix_sources(docs, partial(tempered_targets, power=0.7, max_epochs=2)).cache()

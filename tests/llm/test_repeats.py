@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from paperlake.llm import ngram_join
 from paperlake.llm.components import connected_components
 from paperlake.llm.ngram_join import ngram_components
 from paperlake.llm.repeated_passages import remove_repeated_passages
@@ -61,14 +62,28 @@ def brute_components(rows, size, percent):
     return {i: (len(s), label[i]) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_links_match_brute_force(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(4, 85, 256), (5, 80, 256), (5, 80, 3)])
+def test_links_match_brute_force(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     rows = odd_corpus(3)
+    if block == 3:  # one family of texts, each edited further than the one before, fills many blocks
+        words = [f"v{i}" for i in range(80)]
+        for i in range(90):
+            words[(7 * i) % 80] = f"e{i}"
+            rows.append((1000 + (i * 37) % 90, " ".join(words), None, None, None))
     got = ngram_components(spark.createDataFrame(rows, SCHEMA), size, percent).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows, size, percent)
 
 
+def test_rows_with_one_id_are_one_document(spark):
+    # Made-up texts: document 5 has two, each with a near copy elsewhere, and one of them many times.
+    a, b = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(5, a)] * 40 + [(5, b), (8, a + " more"), (9, b + " more"), (None, a), (3, "alone here")]
+    got = ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (3, 3)] + [(5, 5)] * 41 + [(8, 5), (9, 5)]
+
+
 def test_links_of_an_empty_table(spark):
     assert ngram_components(spark.createDataFrame([], SCHEMA)).collect() == []
 
