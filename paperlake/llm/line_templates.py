@@ -51,9 +51,10 @@ def drop_template_lines(
 
     words = recurring.select("leaf", F.posexplode("tokens").alias("at", "token")).where(F.col("at") >= LEADING)
     fixed = words.groupBy("leaf", "at", "token").count().where(F.col("count") >= min_documents)
-    fixed = fixed.groupBy("leaf").agg(F.collect_set(F.struct("at", "token")).alias("fixed"))
+    fixed = fixed.groupBy("leaf", "at").agg(F.collect_set("token").alias("fixed"))
+    fixed = fixed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "fixed"))).alias("fixed"))
     placed = F.transform("tokens", lambda token, at: F.struct(at.alias("at"), token.alias("token")))
-    same = F.coalesce(F.array_intersect(placed, "fixed"), F.array().cast("array<struct<at:int,token:int>>"))
+    same = F.filter(placed, lambda p: F.coalesce(F.array_contains(F.try_element_at("fixed", p.at), p.token), F.lit(False)))
     followed = recurring.join(fixed.hint("merge"), "leaf", "left").withColumn("same", same)
     followed = followed.where(F.size("same") >= agree * (F.size("tokens") - LEADING))
     followed = written(followed.select("row_hash", "place", F.xxhash64("leaf", "same").alias("template")), "followed")
