@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.session import shared_dir_for
 
 
+def spanning_edges(edges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The few of some edges that connect the same nodes: fewer than there are nodes."""
+    above: dict[int, int] = {}
+    kept = []
+    for edge in edges:
+        tops = []
+        for node in edge:
+            while (up := above.setdefault(node, node)) != node:
+                above[node] = node = above[up]
+            tops.append(node)
+        if tops[0] != tops[1]:
+            above[tops[0]] = tops[1]
+            kept.append(edge)
+    return kept
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (a long, b long) to the smallest node it is connected with.
 

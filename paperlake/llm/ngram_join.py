@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.components import connected_components
+from paperlake.llm.components import connected_components, spanning_edges
 from paperlake.llm.repeat_sketch import build_repeat_sketch, may_repeat, sketch_bits
 from paperlake.llm.token_trie import TokenTrie
 from paperlake.llm.words import hash_spans, mix, split_words, window_hashes, window_starts
 from paperlake.session import new_work_root
 
+SKETCH_BITS = 27  # half of what the sketch may take: a set is ruled out by most of its shingles, not by each
 ORDER_CELLS = 1 << 20
 BLOCK = 256  # sets that one task holds as a prefix tree
 
@@ -66,7 +67,7 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     """
     spark, root = df.sparkSession, new_work_root(df.sparkSession, "ngrams")
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketch = build_repeat_sketch(docs, "text", partial(_set_hashes, size=size), sketch_bits(docs, "text"))
+    sketch = build_repeat_sketch(docs, "text", partial(_set_hashes, size=size), min(SKETCH_BITS, sketch_bits(docs, "text")))
 
     def shared_shingles(batches):
         for batch in batches:
@@ -123,11 +124,11 @@ def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataF
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rare, pa.list_(pa.int64())), pa.array(common)], ["row", "rare", "common"])
 
     ordered = sets.select("row", "n_shingles", "shingles").mapInArrow(order, "row long, rare array<long>, common double")
-    ordered.join(firsts, "row", "left_semi").write.parquet(f"{root}/rare")
+    ordered.join(firsts.hint("merge"), "row", "left_semi").write.parquet(f"{root}/rare")
     ordered = spark.read.parquet(f"{root}/rare")
     held = ordered.select(F.explode("rare").alias("token"), "row")
     lowest = held.groupBy("token").agg(F.min("row").alias("group"), F.max("row").alias("highest"))
-    groups = held.join(lowest.where("group != highest").select("token", "group"), "token").select("row", "group").distinct()
+    groups = held.join(lowest.where("group != highest").select("token", "group").hint("merge"), "token").select("row", "group").distinct()
     groups.join(ordered.select("row", "common"), "row").write.parquet(f"{root}/groups")
     groups = spark.read.parquet(f"{root}/groups")
 
@@ -147,25 +148,27 @@ def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataF
         cuts = np.concatenate([[0], np.cumsum([len(x) for x in flat])])
         return [np.sort(place[back[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], table["n_shingles"].to_pylist(), np.zeros(len(values), bool)
 
-    def edges(found: list[tuple]) -> pa.Table:
-        return pa.table({name: pa.array([x[k] for x in found], pa.int64()) for k, name in enumerate(("a", "b", "group"))})
+    def edges(found: list[tuple[int, int]], left: list[tuple[int, int]] = ()) -> pa.Table:
+        rows = [(a, b, None) for a, b in spanning_edges(found)] + [(row, None, group) for row, group in left]
+        return pa.table({name: pa.array([x[k] for x in rows], pa.int64()) for k, name in enumerate(("a", "b", "group"))})
 
     def search_block(table: pa.Table) -> pa.Table:
-        """Links within a block; with the group where a set has still to search the group's other blocks."""
+        """Links within a block, and rows with their group that have still to search the group's other blocks."""
         ids, centre = table["doc_id"].to_pylist(), table["is_centre"].to_pylist().index(True)
         tokens, sizes, held = tree_of(table)
         near_centre = set(TokenTrie(tokens, sizes, [False] * len(ids)).links(tokens[centre], sizes[centre], percent, held)) | {centre}
-        found = [(ids[i], ids[centre], None) for i in near_centre if i != centre]
+        found, left = [(ids[i], ids[centre]) for i in near_centre], []
         seeking = [i for i in range(len(ids)) if i not in near_centre]
         if seeking:
             trie = TokenTrie(tokens, sizes, [i in near_centre for i in range(len(ids))])
             for i in seeking:
-                found += [(ids[i], ids[j], None) for j in trie.links(tokens[i], sizes[i], percent, held) if j != i]
+                found += [(ids[i], ids[j]) for j in trie.links(tokens[i], sizes[i], percent, held)]
             if table["blocks"][0].as_py() > 1:
-                found += [(table["row"][i].as_py(), None, table["group"][0].as_py()) for i in seeking]
-        return edges(found)
+                left = [(table["row"][i].as_py(), table["group"][0].as_py()) for i in seeking]
+        return edges(found, left)
 
-    placed = sets.join(in_blocks, "row").select("group", "block", "blocks", "row", "doc_id", "is_centre", "n_shingles", "shingles")
+    # Sets are shuffled to their blocks at every size: what they are joined with grows with the corpus.
+    placed = sets.join(in_blocks.hint("merge"), "row").select("group", "block", "blocks", "row", "doc_id", "is_centre", "n_shingles", "shingles")
     placed.groupBy("group", "block").applyInArrow(search_block, "a long, b long, group long").write.parquet(f"{root}/links")
     links = spark.read.parquet(f"{root}/links")
     seeking = links.where(F.col("group").isNotNull()).select(F.col("a").alias("row"), "group", F.lit(True).alias("seeks"))
@@ -187,9 +190,9 @@ def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataF
         if len(kept):
             trie = TokenTrie([tokens[i] for i in kept], [sizes[i] for i in kept], [not seeks[i] for i in kept])
             for i in np.flatnonzero(now):
-                found += [(ids[i], ids[kept[j]], None) for j in trie.links(tokens[i], sizes[i], percent, held) if ids[kept[j]] != ids[i]]
+                found += [(ids[i], ids[kept[j]]) for j in trie.links(tokens[i], sizes[i], percent, held)]
         return edges(found)
 
-    parts = sets.join(stored.unionByName(asking), "row").select("group", "block", "turn", "doc_id", "seeks", "now", "n_shingles", "shingles")
+    parts = sets.join(stored.unionByName(asking).hint("merge"), "row").select("group", "block", "turn", "doc_id", "seeks", "now", "n_shingles", "shingles")
     more = parts.groupBy("group", "block", "turn").applyInArrow(search_other_blocks, "a long, b long, group long")
     return links.union(more).select("a", "b")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from paperlake.llm import ngram_join
-from paperlake.llm.components import connected_components
+from paperlake.llm.components import connected_components, spanning_edges
 from paperlake.llm.ngram_join import ngram_components
 from paperlake.llm.repeated_passages import remove_repeated_passages
 from paperlake.llm.token_trie import TokenTrie
@@ -99,6 +99,22 @@ def test_trie_finds_what_comparing_all_finds():
         assert sorted(trie.links(q, size, 80, np.zeros(80, bool))) == want
 
 
+def test_spanning_edges_connect_the_same_nodes():
+    rng = np.random.RandomState(6)
+    for n in (2, 10, 60):
+        edges = [tuple(map(int, e)) for e in rng.randint(0, 40, (n, 2))]
+        kept = spanning_edges(edges)
+
+        def parts(some):
+            label = {i: i for e in edges for i in e}
+            for _ in label:
+                for a, b in some:
+                    label[a] = label[b] = min(label[a], label[b])
+            return label
+
+        assert parts(kept) == parts(edges) and len(kept) < len(parts(edges)) and set(kept) <= set(edges)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(50, 90)] + [(7000, 7000)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
