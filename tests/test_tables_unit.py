@@ -86,6 +86,15 @@ def test_two_record_fixture(spark):
     assert len(suite) == 29 and all(r.failures == 0 for r in suite)
 
 
+def test_quarantined_works_are_shown_with_their_reasons(spark):
+    b = bronze(spark, [work("k1", doi=" 10.1/X ", title=None, citation_count=-1), work("k2", title=None), work("k3")])
+    held = models.quarantine_works(b, AS_OF)
+    assert sorted(map(tuple, report.inspect_quarantine(held).collect()), key=str) == sorted(
+        [(" 10.1/X ", None, "missing_title;negative_citation_count"), (work("k2")[1], None, "missing_title")], key=str
+    )
+    assert {tuple(r) for r in models.quarantine_reason_counts(held).collect()} == {("missing_title", 2), ("negative_citation_count", 1)}
+
+
 def test_validity_years_and_future_days(spark):
     rows = [
         work("k1", published_date=date(1899, 12, 31)),
