@@ -60,7 +60,7 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
        tree. In groups of several blocks, these others then search all blocks.
 
     Sets are written once; grouping moves ids only, and the sets go to their
-    blocks. No step holds a whole group in one task, and members of a class
+    blocks. Tables that grow with the corpus are merged, never broadcast. No step holds a whole group in one task, and members of a class
     found so far are never paired with each other. Returns ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id reachable, for each
     input row. Rows with one id are one document; rows without id form no links.
@@ -93,11 +93,11 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     alike = ["n_shingles", "sum1", "sum2"]
     copies = sets.where(near).select("doc_id", "row", *alike)
     classes = copies.groupBy(*alike).agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    copies.select("doc_id", *alike).join(classes, alike).select("doc_id", "first").distinct().write.parquet(f"{root}/members")
+    copies.select("doc_id", *alike).join(classes.hint("merge"), alike).select("doc_id", "first").distinct().write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
     links = _links(sets.where(near).select("row", "doc_id", "n_shingles", "shingles"), members.select("first.row").distinct(), percent, root)
     found = connected_components(links.union(members.select("doc_id", "first.doc_id"))).withColumnRenamed("node", "doc_id")
-    linked = sets.where(near).select("doc_id", "n_shingles").join(found, "doc_id")
+    linked = sets.where(near).select("doc_id", "n_shingles").join(found.hint("merge"), "doc_id")
     alone = sets.where(~near).select("doc_id", "n_shingles").withColumn("component", F.col("doc_id"))
     return linked.union(alone).withColumnRenamed("component", "component_id")
 
@@ -129,13 +129,13 @@ def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataF
     held = ordered.select(F.explode("rare").alias("token"), "row")
     lowest = held.groupBy("token").agg(F.min("row").alias("group"), F.max("row").alias("highest"))
     groups = held.join(lowest.where("group != highest").select("token", "group").hint("merge"), "token").select("row", "group").distinct()
-    groups.join(ordered.select("row", "common"), "row").write.parquet(f"{root}/groups")
+    groups.join(ordered.select("row", "common").hint("merge"), "row").write.parquet(f"{root}/groups")
     groups = spark.read.parquet(f"{root}/groups")
 
     facts = groups.groupBy("group").agg(
         F.max_by("row", F.struct("common", "row")).alias("centre"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
     )
-    places = groups.drop("common").join(facts, "group").withColumn("is_centre", F.col("row") == F.col("centre")).drop("centre")
+    places = groups.drop("common").join(facts.hint("merge"), "group").withColumn("is_centre", F.col("row") == F.col("centre")).drop("centre")
     own_block = F.pmod(F.xxhash64("row"), "blocks").cast("int")
     in_blocks = places.withColumn("block", F.explode(F.when(F.col("is_centre"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block))))
 
@@ -167,7 +167,6 @@ def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataF
                 left = [(table["row"][i].as_py(), table["group"][0].as_py()) for i in seeking]
         return edges(found, left)
 
-    # Sets are shuffled to their blocks at every size: what they are joined with grows with the corpus.
     placed = sets.join(in_blocks.hint("merge"), "row").select("group", "block", "blocks", "row", "doc_id", "is_centre", "n_shingles", "shingles")
     placed.groupBy("group", "block").applyInArrow(search_block, "a long, b long, group long").write.parquet(f"{root}/links")
     links = spark.read.parquet(f"{root}/links")
