@@ -3,7 +3,7 @@
 All aggregates are partial-then-final hash aggregates; the only holistic one
 is the exact median, whose buffer grows with the number of distinct citation
 counts, which stays small. Topic matching tests every title against the
-keyword dictionary, whose size is checked before it is inlined or broadcast.
+keyword dictionary if that is small, or else looks keywords up in an index.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from paperlake.functions.numbers import round2
 
 # Dictionaries up to this many rows are compiled into literal LIKE tests.
 MAX_INLINE_KEYWORDS = 2_000
-# A larger dictionary up to this many rows is broadcast to a non-equi join.
-MAX_BROADCAST_KEYWORDS = 100_000
+# Longest piece of text by which a larger dictionary is indexed.
+PIECE = 3
 
 
 def papers_by_month(works: DataFrame) -> DataFrame:
@@ -78,16 +78,41 @@ def keyword_pattern(keyword: Column) -> Column:
     return F.concat(F.lit("%"), escaped, F.lit("%"))
 
 
-def _checked_broadcast(topics: DataFrame, limit: int) -> DataFrame:
-    size = topics.limit(limit + 1).count()
-    return F.broadcast(topics) if size <= limit else topics
+def _pieces(text: Column, size: int | Column) -> Column:
+    """All runs of ``size`` characters in ``text``; of size 0, the empty text alone."""
+    size = F.lit(size)
+    starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.greatest(F.length(text) - size, F.lit(0)) + 1)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda at: text.substr(at, size)))
+
+
+def _indexed_matches(works: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``works`` joined with the dictionary rows whose pattern fits, through an index on pieces of text.
+
+    A title that fits a pattern holds every piece of its literal parts. Each
+    pattern is found by the one that fewest titles hold, of up to
+    ``PIECE`` characters, and the titles that hold it are then tested. Works
+    are named by a hash in between; works that share one are tested each.
+    """
+    parts = F.split(F.lower("keyword"), "[%_]")
+    patterns = dictionary.select("_pattern", parts.alias("parts")).distinct()
+    patterns = patterns.withColumn("size", F.least(F.lit(PIECE), F.array_max(F.transform("parts", F.length))))
+    pieces = patterns.select("_pattern", "size", F.explode(F.array_distinct(F.flatten(F.transform("parts", lambda p: _pieces(p, F.col("size")))))).alias("piece"))
+    sizes = sorted(r.size for r in patterns.select("size").distinct().collect())
+    named = works.withColumn("_work", F.xxhash64("source_record_key", "_title"))
+    held = named.select("_work", F.explode(F.flatten(F.array(*[_pieces(F.col("_title"), size) for size in sizes]))).alias("piece"))
+    often = held.groupBy("piece").agg(F.count(F.lit(1)).alias("titles"))
+    index = pieces.join(often, "piece", "left").groupBy("_pattern").agg(
+        F.min_by("piece", F.struct(F.coalesce("titles", F.lit(0)), "piece")).alias("piece")
+    )
+    candidates = held.distinct().join(index, "piece").select("_work", "_pattern")
+    found = named.join(candidates, "_work").where("_title LIKE _pattern")
+    return found.join(dictionary, "_pattern")
 
 
 def match_topics(
     works: DataFrame,
     topics: DataFrame,
     max_inline: int = MAX_INLINE_KEYWORDS,
-    max_broadcast: int = MAX_BROADCAST_KEYWORDS,
 ) -> DataFrame:
     """One row per (work, dictionary row) whose keyword occurs in the title, ignoring case.
 
@@ -99,9 +124,9 @@ def match_topics(
     compiled into one literal ``LIKE`` test per row inside a narrow
     projection of the works, so each pattern is compiled once and plain
     keywords run as substring tests; the matched row numbers are exploded
-    and joined to the broadcast dictionary. A larger dictionary is joined
-    with a non-equi join, broadcast when it has at most ``max_broadcast``
-    rows.
+    and joined to the broadcast dictionary. A larger dictionary is joined on
+    pieces of text first, so that a title is only tested with keywords that it
+    may hold.
     """
     dictionary = topics.where(F.col("keyword").isNotNull()).select(
         "topic", "keyword", keyword_pattern(F.col("keyword")).alias("_pattern")
@@ -131,8 +156,7 @@ def match_topics(
         )
         matched = w.select("*", F.explode(hits).alias("_entry")).join(F.broadcast(numbered), "_entry")
     else:
-        side = _checked_broadcast(dictionary, max_broadcast)
-        matched = w.join(side, F.expr("_title LIKE _pattern"), "inner")
+        matched = _indexed_matches(w, dictionary)
     return matched.select("source_record_key", "topic", "keyword", "publication_month", "citation_count")
 
 
@@ -153,6 +177,29 @@ def topic_trends(matches: DataFrame) -> DataFrame:
     )
 
 
+def coauthor_network(works: DataFrame) -> DataFrame:
+    """One row per pair of ORCIDs credited on the same work, with their joint works and period.
+
+    ORCIDs are trimmed; authors without one, or without any name, don't count.
+    Rows that share a key are one work. ``orcid_a`` is the lesser in binary
+    order. Pairs are made from each work's own list and counted before they are
+    shuffled.
+    """
+    named = F.filter("authors", lambda a: a["given"].isNotNull() | a["family"].isNotNull())
+    orcids = F.array_compact(F.transform(named, lambda a: F.nullif(F.trim(a["orcid"]), F.lit(""))))
+    credited = works.select("source_record_key", "published_date", orcids.alias("orcids")).where(F.size("orcids") > 0)
+    per_work = credited.groupBy("source_record_key").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("orcids")))).alias("orcids"),
+        F.min("published_date").alias("first"),
+        F.max("published_date").alias("last"),
+    )
+    firsts = per_work.select("*", F.posexplode("orcids").alias("place", "orcid_a"))
+    pairs = firsts.select("orcid_a", F.explode(F.slice("orcids", F.col("place") + 2, F.size("orcids"))).alias("orcid_b"), "first", "last")
+    return pairs.groupBy("orcid_a", "orcid_b").agg(
+        F.count(F.lit(1)).alias("joint_papers"), F.min("first").alias("first_published"), F.max("last").alias("last_published")
+    )
+
+
 def unmatched_phrases(works: DataFrame, matches: DataFrame) -> DataFrame:
     """Two-word title phrases of works without a topic, with the number of works that hold each.
 

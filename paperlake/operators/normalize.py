@@ -174,6 +174,14 @@ def preserve_source_fields(df: DataFrame, record: str = "record", payload: str =
     )
 
 
+def selection_fields(records: DataFrame, record: str = "record") -> DataFrame:
+    """Add only the fields that select a record before its text is cleaned: work type, date and typed index time."""
+    v = F.col(record)
+    df = resolve_publication_date(records, record)
+    df = df.withColumn("work_type", J.as_string(J.member(v, "type")))
+    return df.withColumn("indexed_at", parse_utc_instant(J.as_string(J.member(v, "indexed", "date-time"))))
+
+
 def normalize_works(records: DataFrame, record: str = "record", keep: list[str] | None = None) -> DataFrame:
     """One flat row per record: the fourteen work columns, dropping nothing.
 

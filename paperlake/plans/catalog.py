@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.operators import analytics, changes, incremental, models, normalize, quality, report, selection
+from paperlake.operators import analytics, changes, field_profile, incremental, models, normalize, quality, repairs, report, selection, topic_model
 from paperlake.operators.ordering import with_global_rank
 from paperlake.plans import build as build_jobs
 from paperlake.plans import ingest as ingest_jobs
@@ -137,6 +137,11 @@ def select_source_fields(spark: SparkSession, root: str) -> DataFrame:
     return landed.select_source_fields(records(spark, root))
 
 
+def profile_source_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every member path and value type of the landed records, with counts and landing period."""
+    return field_profile.profile_source_fields(records(spark, root))
+
+
 # ---- normalisation ------------------------------------------------------
 def normalize_doi(spark: SparkSession, root: str) -> DataFrame:
     """Each record's DOI stripped and lower-cased; null when absent, null or blank."""
@@ -381,6 +386,16 @@ def citation_history(spark: SparkSession, root: str) -> DataFrame:
     return files.materialize_table(history, new_work_root(spark, "history"), "gold", "citation_history")
 
 
+def restore_lost_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values that loading every record line loses from works, found in earlier deliveries; the repaired table is written."""
+    current, batch = _upserted(spark, root, "repair-load")
+    out = new_work_root(spark, "repair")
+    lost = repairs.lost_values(bronze_of(spark, root), batch, landed.ARRIVAL_ORDER, AS_OF)
+    found = files.materialize_table(lost, out, "bronze", "repairs")
+    files.materialize_table(repairs.repair_works(current, found), out, "bronze", "raw_works")
+    return found
+
+
 def export_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Valid works exported by month, kept current over a load; papers, citations and whether the load rewrote the month."""
     path = new_work_root(spark, "export")
@@ -470,6 +485,24 @@ def unmatched_phrases(spark: SparkSession, root: str) -> DataFrame:
     return analytics.unmatched_phrases(works_, analytics.match_topics(works_, topics_of(spark, root)))
 
 
+def semantic_topics(spark: SparkSession, root: str) -> DataFrame:
+    """A learned topic for every valid work; the model and its share of held-out works tagged right are saved."""
+    out = new_work_root(spark, "topic-model")
+    works_ = files.materialize_table(silver(spark, root), out, "silver", "works")
+    matches = files.materialize_table(analytics.match_topics(works_, topics_of(spark, root)), out, "gold", "matches")
+    model = topic_model.learn_topics(works_, matches)
+    if model is not None:
+        model.write().save(f"{out}/model")
+    suggested = files.materialize_table(topic_model.suggest_topics(works_, matches, model), out, "gold", "semantic_topics")
+    files.materialize_table(topic_model.topic_accuracy(suggested, matches), out, "gold", "topic_accuracy")
+    return suggested
+
+
+def coauthor_network(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of researchers who published together, over the valid works of researcher_works."""
+    return analytics.coauthor_network(models.valid_works(table(spark, root, "researcher_works", BRONZE_WORKS), AS_OF))
+
+
 def author_productivity(spark: SparkSession, root: str) -> DataFrame:
     """Valid works and citations per ORCID."""
     works_ = silver(spark, root)

@@ -5,10 +5,10 @@ records, archive their payloads, upsert them into the work table, advance
 the watermark and log the run. Its steps, in order:
 
 1. log ``running``;
-2. normalise the record lines, stamp them, and select for the extraction
-   (type, window, title words, watermark, cap); the selection is written
-   once to the batch's staging folder and read back, so later steps never
-   re-run the normalisation;
+2. select the record lines by type, window and watermark, normalise and
+   stamp what remains, and select by title words and cap; the selection is
+   written once to the batch's staging folder and read back, so later steps
+   never re-run the normalisation;
 3. archive the selected payloads and write the non-record lines to rejects;
 4. count inserts and updates against the current work table;
 5. write the upserted work table and the advanced state as new versions;
@@ -25,22 +25,25 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.dates import iso_utc_seconds, parse_instant
+from paperlake.functions.jsonfields import parse_record
 from paperlake.operators.incremental import advance_watermark, extraction_key_column, upsert, upsert_counts
-from paperlake.operators.normalize import normalize_works, stamp_batch
+from paperlake.operators.normalize import normalize_works, selection_fields, stamp_batch
 from paperlake.operators.selection import (
     filter_since_watermark,
+    since_predicate,
     take_oldest,
     title_query_predicate,
     window_predicate,
 )
 from paperlake.schemas import BRONZE_COLUMNS
 from paperlake.sources.files import archive_raw_batch
-from paperlake.sources.landed import parsed_lines
 from paperlake.sources.warehouse import Warehouse, utc_now
 
 ARRIVAL = ["landed_at", "file_name", "line_no"]
@@ -129,22 +132,27 @@ class LoadResult:
     raw_file: str | None = None  # where the batch's payloads are archived
 
 
-def prepare_batch(lines: DataFrame, batch_id: str, ingested_at) -> DataFrame:
+def prepare_batch(lines: DataFrame, batch_id: str, ingested_at, wanted: Column | None = None) -> DataFrame:
     """Every landed line parsed, normalised and stamped, with ``is_record``.
 
     Non-record lines carry null work columns and ``is_record`` false, so one
     pass over the payloads yields both the records and the rejects. The line
-    text is kept once, as ``raw_payload``.
+    text is kept once, as ``raw_payload``. With ``wanted``, a condition on
+    ``selection_fields``, the text of other records is never cleaned: they are
+    left out. The parse is a generator, so that the condition doesn't repeat it.
     """
-    parsed = parsed_lines(lines).withColumn("is_record", F.col("record").isNotNull())
+    parsed = lines.select("*", F.explode(F.array(parse_record(F.col("payload")))).alias("record"))
+    parsed = parsed.withColumn("is_record", F.col("record").isNotNull())
+    if wanted is not None:
+        parsed = selection_fields(parsed).where(~F.col("is_record") | wanted)
     works = normalize_works(parsed, keep=["line_id", "landed_at", "file_name", "line_no", "is_record"])
     return stamp_batch(works, batch_id, ingested_at)
 
 
-def stage_batch(lines: DataFrame, path: str, batch_id: str, ingested_at) -> tuple[DataFrame, DataFrame]:
+def stage_batch(lines: DataFrame, path: str, batch_id: str, ingested_at, wanted: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Write ``prepare_batch`` once to ``path``; return its (records, rejects) read back."""
     spark = lines.sparkSession
-    prepare_batch(lines, batch_id, ingested_at).write.mode("overwrite").parquet(path)
+    prepare_batch(lines, batch_id, ingested_at, wanted).write.mode("overwrite").parquet(path)
     staged = spark.read.parquet(path)
     records = staged.where(F.col("is_record")).drop("is_record")
     rejects = staged.where(~F.col("is_record")).select(
@@ -169,8 +177,8 @@ def ingest_batch(
     """Load one batch of landed lines for an extraction into the warehouse.
 
     ``stamped`` may pass in an already normalised and stamped batch, and
-    ``current``/``state`` a fixed starting table and state; by default they
-    come from the warehouse's last successful load. With ``commit`` false the
+    ``current``/``state`` a fixed starting table (for counts alone, its keys)
+    and state; by default they come from the warehouse's last successful load. With ``commit`` false the
     selection is staged, archived and counted but no table is written and
     the run stays open, for a caller that commits several loads together. The
     id of a load that is already committed is refused before anything is logged.
@@ -191,7 +199,8 @@ def ingest_batch(
         if stamped is not None:
             batch, rejects = stamped, None
         else:
-            batch, rejects = stage_batch(lines, warehouse.batch_path("lines", batch_id), batch_id, ingested_at)
+            wanted = window_predicate(spec.work_type, spec.from_pub_date, spec.until_pub_date) & since_predicate(watermark_at)
+            batch, rejects = stage_batch(lines, warehouse.batch_path("lines", batch_id), batch_id, ingested_at, wanted)
         selected = select_for_spec(batch, spec, watermark_at)
         selected = take_oldest(selected, spec.max_records, rank=None)
         staging = warehouse.batch_path("staging", batch_id)
@@ -253,22 +262,28 @@ def ingest_all_specs(
 ) -> list[LoadResult]:
     """Plan and load every extraction against the same starting table and state.
 
-    The record lines are normalised once; each spec then selects from that
-    batch with its own key, watermark and cap and logs its own run. Counts
-    of every spec are taken against the starting work table. The final work
+    The record lines that any spec's type and window take are normalised
+    once; each spec then selects from that batch with its own key, watermark
+    and cap and logs its own run. Counts of every spec are taken against the
+    starting work table, whose keys are read once for all. The final work
     table is the start with all specs' selections upserted, and the state
     holds one row per distinct key.
     """
     spark = lines.sparkSession
     start = warehouse.current("raw_works")
     state0 = warehouse.current("pipeline_state")
-    stamped, rejects = stage_batch(lines, warehouse.batch_path("lines", f"{batch_prefix}-all"), batch_prefix, ingested_at)
+    windows = [window_predicate(spec.work_type, spec.from_pub_date, spec.until_pub_date) for spec in specs]
+    wanted = reduce(or_, windows, F.lit(False))
+    stamped, rejects = stage_batch(lines, warehouse.batch_path("lines", f"{batch_prefix}-all"), batch_prefix, ingested_at, wanted)
+    known = start.select("source_record_key").join(stamped.select("source_record_key").distinct(), "source_record_key", "left_semi")
+    known.write.mode("overwrite").parquet(warehouse.batch_path("known", f"{batch_prefix}-all"))
+    known = spark.read.parquet(warehouse.batch_path("known", f"{batch_prefix}-all"))
     rejects.drop("landed_at").write.mode("overwrite").parquet(warehouse.batch_path("rejects", f"{batch_prefix}-all"))
 
     def plan(spec: ExtractionSpec) -> LoadResult:
         batch_id = f"{batch_prefix}-spec-{spec.spec_id}"
         return ingest_batch(
-            warehouse, lines, spec, batch_id, ingested_at, stamped=stamped, current=start, state=state0, write_rejects=False, commit=False
+            warehouse, lines, spec, batch_id, ingested_at, stamped=stamped, current=known, state=state0, write_rejects=False, commit=False
         )
 
     final_id = f"{batch_prefix}-all"

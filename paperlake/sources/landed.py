@@ -182,6 +182,13 @@ def reject_lines(lines: DataFrame) -> DataFrame:
     return parsed_lines(lines).where(F.col("record").isNull()).select("line_id", "file_name", "line_no", "payload")
 
 
+# Top-level members that the loader reads; all others are kept in the payload only.
+REQUESTED_MEMBERS = frozenset((
+    "DOI", "title", "container-title", "publisher", "type", "published-print", "published-online", "published", "indexed",
+    "is-referenced-by-count", "references-count", "subject", "author", "URL",
+))
+
+
 def select_source_fields(records: DataFrame, record: str = "record") -> DataFrame:
     """The fourteen requested source fields of each record, typed, not cleaned.
 

@@ -45,7 +45,8 @@ def test_topic_matching_inlines_a_small_dictionary(spark, sf001):
     plan = physical(inline)
     assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     joined = analytics.match_topics(works, topics, max_inline=1)
-    assert "BroadcastNestedLoopJoin" in physical(joined)
+    plan = physical(joined)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
 
 
