@@ -44,6 +44,7 @@ from paperlake.operators.selection import (
 )
 from paperlake.schemas import BRONZE_COLUMNS
 from paperlake.sources.files import archive_raw_batch
+from paperlake.sources.landed import parsed_lines
 from paperlake.sources.warehouse import Warehouse, utc_now
 
 ARRIVAL = ["landed_at", "file_name", "line_no"]
@@ -141,10 +142,11 @@ def prepare_batch(lines: DataFrame, batch_id: str, ingested_at, wanted: Column |
     ``selection_fields``, the text of other records is never cleaned: they are
     left out. The parse is a generator, so that the condition doesn't repeat it.
     """
-    parsed = lines.select("*", F.explode(F.array(parse_record(F.col("payload")))).alias("record"))
-    parsed = parsed.withColumn("is_record", F.col("record").isNotNull())
-    if wanted is not None:
-        parsed = selection_fields(parsed).where(~F.col("is_record") | wanted)
+    if wanted is None:
+        parsed = parsed_lines(lines).withColumn("is_record", F.col("record").isNotNull())
+    else:
+        parsed = lines.select("*", F.explode(F.array(parse_record(F.col("payload")))).alias("record"))
+        parsed = selection_fields(parsed.withColumn("is_record", F.col("record").isNotNull())).where(~F.col("is_record") | wanted)
     works = normalize_works(parsed, keep=["line_id", "landed_at", "file_name", "line_no", "is_record"])
     return stamp_batch(works, batch_id, ingested_at)
 
