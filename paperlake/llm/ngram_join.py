@@ -18,6 +18,7 @@ from paperlake.session import new_work_root
 SKETCH_BITS = 27  # half of what the sketch may take: a set is ruled out by most of its shingles, not by each
 ORDER_CELLS = 1 << 20
 BLOCK = 256  # sets that one task holds as a prefix tree
+KEPT = ["group", "block", "blocks", "row", "doc_id", "seeks", "n_shingles", "shingles"]
 
 
 def _sets(texts: pa.Array, size: int):
@@ -60,8 +61,9 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
        tree. In groups of several blocks, these others then search all blocks.
 
     Sets are written once; grouping moves ids only, and the sets go to their
-    blocks. Tables that grow with the corpus are merged, never broadcast. No step holds a whole group in one task, and members of a class
-    found so far are never paired with each other. Returns ``doc_id``,
+    blocks. Tables that grow with the corpus are merged, never broadcast. No
+    step holds a whole group in one task, and members of a class found so far
+    are never paired with each other. Returns ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id reachable, for each
     input row. Rows with one id are one document; rows without id form no links.
     """
@@ -96,8 +98,12 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     copies.select("doc_id", *alike).join(classes.hint("merge"), alike).select("doc_id", "first").distinct().write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
     links = _links(sets.where(near).select("row", "doc_id", "n_shingles", "shingles"), members.select("first.row").distinct(), percent, root)
-    found = connected_components(links.union(members.select("doc_id", "first.doc_id"))).withColumnRenamed("node", "doc_id")
-    linked = sets.where(near).select("doc_id", "n_shingles").join(found.hint("merge"), "doc_id")
+    # Only classes are nodes of the graph; an id whose rows are in several classes links these.
+    ids = members.groupBy("doc_id").agg(F.min("first.doc_id").alias("class"), F.max("first.doc_id").alias("last"))
+    shared = members.join(ids.where("class != last").hint("merge"), "doc_id").select("class", "first.doc_id")
+    found = connected_components(links.union(shared)).withColumnRenamed("node", "class")
+    linked = sets.where(near).select("doc_id", "n_shingles").join(ids.drop("last").hint("merge"), "doc_id").join(found.hint("merge"), "class", "left")
+    linked = linked.select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component"))
     alone = sets.where(~near).select("doc_id", "n_shingles").withColumn("component", F.col("doc_id"))
     return linked.union(alone).withColumnRenamed("component", "component_id")
 
@@ -148,50 +154,52 @@ def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataF
         cuts = np.concatenate([[0], np.cumsum([len(x) for x in flat])])
         return [np.sort(place[back[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], table["n_shingles"].to_pylist(), np.zeros(len(values), bool)
 
-    def edges(found: list[tuple[int, int]], left: list[tuple[int, int]] = ()) -> pa.Table:
-        rows = [(a, b, None) for a, b in spanning_edges(found)] + [(row, None, group) for row, group in left]
-        return pa.table({name: pa.array([x[k] for x in rows], pa.int64()) for k, name in enumerate(("a", "b", "group"))})
+    def edges(found: list[tuple[int, int]]) -> pa.Table:
+        return pa.table({name: pa.array([edge[k] for edge in spanning_edges(found)], pa.int64()) for k, name in enumerate("ab")})
 
     def search_block(table: pa.Table) -> pa.Table:
-        """Links within a block, and rows with their group that have still to search the group's other blocks."""
+        """Links within a block and, where its group has other blocks, the sets with what those have to know."""
         ids, centre = table["doc_id"].to_pylist(), table["is_centre"].to_pylist().index(True)
         tokens, sizes, held = tree_of(table)
         near_centre = set(TokenTrie(tokens, sizes, [False] * len(ids)).links(tokens[centre], sizes[centre], percent, held)) | {centre}
-        found, left = [(ids[i], ids[centre]) for i in near_centre], []
-        seeking = [i for i in range(len(ids)) if i not in near_centre]
-        if seeking:
-            trie = TokenTrie(tokens, sizes, [i in near_centre for i in range(len(ids))])
-            for i in seeking:
+        found = [(ids[i], ids[centre]) for i in near_centre]
+        seeks = np.array([i not in near_centre for i in range(len(ids))])
+        if seeks.any():
+            trie = TokenTrie(tokens, sizes, (~seeks).tolist())
+            for i in np.flatnonzero(seeks):
                 found += [(ids[i], ids[j]) for j in trie.links(tokens[i], sizes[i], percent, held)]
-            if table["blocks"][0].as_py() > 1:
-                left = [(table["row"][i].as_py(), table["group"][0].as_py()) for i in seeking]
-        return edges(found, left)
+        passed_on = np.full(len(ids), table["blocks"][0].as_py() > 1)
+        passed_on[centre] &= table["block"][0].as_py() == 0  # every block holds the centre
+        passed = table.append_column("seeks", pa.array(seeks)).select(KEPT).filter(pa.array(passed_on))
+        return pa.concat_tables([edges(found), passed], promote_options="default").select(["a", "b", *KEPT])
 
     placed = sets.join(in_blocks.hint("merge"), "row").select("group", "block", "blocks", "row", "doc_id", "is_centre", "n_shingles", "shingles")
-    placed.groupBy("group", "block").applyInArrow(search_block, "a long, b long, group long").write.parquet(f"{root}/links")
-    links = spark.read.parquet(f"{root}/links")
-    seeking = links.where(F.col("group").isNotNull()).select(F.col("a").alias("row"), "group", F.lit(True).alias("seeks"))
-    links = links.where(F.col("group").isNull())
+    kept_columns = "group long, block int, blocks int, row long, doc_id long, seeks boolean, n_shingles long, shingles array<long>"
+    placed.groupBy("group", "block").applyInArrow(search_block, f"a long, b long, {kept_columns}").write.parquet(f"{root}/links")
+    found = spark.read.parquet(f"{root}/links")
+    links, kept = found.where("a is not null").select("a", "b"), found.where("a is null").select(KEPT)
+    seeking = kept.where("seeks")
     if seeking.isEmpty():
-        return links.select("a", "b")
+        return links
 
     # The sets left over search every block of their group, as many at a time as a block holds.
-    turns = seeking.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("turns"))
-    rest = places.join(turns, "group").join(seeking, ["group", "row"], "left").withColumn("seeks", F.coalesce("seeks", F.lit(False)))
+    turns = seeking.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("turns"), F.max("blocks").alias("blocks"))
+    asked = turns.select("group", "turns", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     own_turn = F.pmod(F.xxhash64("row"), "turns").cast("int")
-    stored = rest.select("*", own_block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), F.lit(False).alias("now"))
-    asking = rest.where("seeks").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), own_turn.alias("turn"), F.lit(True).alias("now"))
+    stored = F.transform(F.sequence(F.lit(0), F.col("turns") - 1), lambda turn: F.struct(F.col("block"), turn.alias("turn"), F.lit(False).alias("now")))
+    asking = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: F.struct(block.alias("block"), own_turn.alias("turn"), F.lit(True).alias("now")))
+    visits = F.explode(F.when(F.col("seeks"), F.concat(stored, asking)).otherwise(stored)).alias("visit")
+    parts = kept.join(asked.hint("merge"), ["group", "block"]).select("group", "doc_id", "seeks", "n_shingles", "shingles", visits)
 
     def search_other_blocks(table: pa.Table) -> pa.Table:
         ids, now, seeks = table["doc_id"].to_pylist(), table["now"].to_numpy(), table["seeks"].to_pylist()
         tokens, sizes, held = tree_of(table)
-        kept, found = np.flatnonzero(~now), []
-        if len(kept):
-            trie = TokenTrie([tokens[i] for i in kept], [sizes[i] for i in kept], [not seeks[i] for i in kept])
+        stays, found = np.flatnonzero(~now), []
+        if len(stays):
+            trie = TokenTrie([tokens[i] for i in stays], [sizes[i] for i in stays], [not seeks[i] for i in stays])
             for i in np.flatnonzero(now):
-                found += [(ids[i], ids[kept[j]]) for j in trie.links(tokens[i], sizes[i], percent, held)]
+                found += [(ids[i], ids[stays[j]]) for j in trie.links(tokens[i], sizes[i], percent, held)]
         return edges(found)
 
-    parts = sets.join(stored.unionByName(asking).hint("merge"), "row").select("group", "block", "turn", "doc_id", "seeks", "now", "n_shingles", "shingles")
-    more = parts.groupBy("group", "block", "turn").applyInArrow(search_other_blocks, "a long, b long, group long")
-    return links.union(more).select("a", "b")
+    more = parts.select("*", "visit.*").drop("visit").groupBy("group", "block", "turn").applyInArrow(search_other_blocks, "a long, b long")
+    return links.union(more)
