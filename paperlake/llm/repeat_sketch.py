@@ -101,7 +101,7 @@ def build_repeat_sketch(df: DataFrame, text: str, hashes_of: Callable[[pa.Array]
         parts = parts.repartition("slice", "way").mapInArrow(merge, schema)
     merged = parts.repartition("slice").mapInArrow(merge, schema).select("slice", "twice")
     table = np.zeros((ROWS * 2 ** (bits - width), 2**width // 8), np.uint8)
-    for k, blob in merged.toLocalIterator():
+    for k, blob in merged.coalesce(len(table)).toLocalIterator():  # a job for each partition, so no more than slices
         flags = np.zeros(2**width, bool)
         flags[_unpack(bytes(blob))] = True
         table[k] = np.packbits(flags)
