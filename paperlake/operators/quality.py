@@ -2,7 +2,8 @@
 
 ``quality_suite`` runs the 29 checks of the built tables and reports the
 failure count of each. Row checks of one table are folded into a single
-aggregate pass (one ``count_if`` per check); key checks are a grouped count.
+aggregate pass (one ``count_if`` per check), which a job that writes the table
+can gather on the way (``row_checks``); key checks are a grouped count.
 """
 
 from __future__ import annotations
@@ -46,16 +47,26 @@ def check_duplicate_dois(bronze: DataFrame) -> DataFrame:
     return check_unique(bronze, "doi")
 
 
-def check_nonnegative(monthly: DataFrame, columns: tuple[str, ...] = ("paper_count", "total_citations", "average_citations")) -> DataFrame:
+MONTHLY_NUMBERS = ("paper_count", "total_citations", "average_citations")
+
+
+def _negative(columns: tuple[str, ...]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c) < 0 for c in columns])
+
+
+def _after(as_of: date | str | Column | None, column: str) -> Column:
+    limit = F.current_date() if as_of is None else (as_of if isinstance(as_of, Column) else F.lit(str(as_of)).cast("date"))
+    return F.col(column) > limit
+
+
+def check_nonnegative(monthly: DataFrame, columns: tuple[str, ...] = MONTHLY_NUMBERS) -> DataFrame:
     """Monthly rows with a negative count, sum or mean."""
-    cond = reduce(lambda a, b: a | b, [F.col(c) < 0 for c in columns])
-    return monthly.where(cond)
+    return monthly.where(_negative(columns))
 
 
 def check_not_in_future(works: DataFrame, as_of: date | str | Column | None = None, column: str = "published_date") -> DataFrame:
     """Works dated after the as-of day (whole days)."""
-    limit = F.current_date() if as_of is None else (as_of if isinstance(as_of, Column) else F.lit(str(as_of)).cast("date"))
-    return works.where(F.col(column) > limit).select("source_record_key", column)
+    return works.where(_after(as_of, column)).select("source_record_key", column)
 
 
 # (table, column) pairs of the not-null and unique checks of the built tables.
@@ -99,7 +110,21 @@ def _result(table: str, check: str, column: str, failures: Column) -> list[Colum
     ]
 
 
-def quality_suite(tables: dict[str, DataFrame], as_of: date | str | Column | None = None) -> DataFrame:
+def row_checks(table: str, as_of: date | str | Column | None = None) -> dict[tuple[str, str], Column]:
+    """The checks of ``table`` that look at one row at a time: (check name, column) and the count of failing rows."""
+    failing = {("not_null", c): F.col(c).isNull() for t, c in NOT_NULL_CHECKS if t == table}
+    if table == "gold_papers_by_month":
+        failing["nonnegative", "all"] = _negative(MONTHLY_NUMBERS)
+    if table == "silver_works":
+        failing["not_in_future", "published_date"] = _after(as_of, "published_date")
+    return {check: F.count_if(fails) for check, fails in failing.items()}
+
+
+def quality_suite(
+    tables: dict[str, DataFrame],
+    as_of: date | str | Column | None = None,
+    counted: dict[str, dict[tuple[str, str], int]] | None = None,
+) -> DataFrame:
     """All 29 checks as (table_name, check_name, column_name, failures).
 
     Not-null failures are null rows; unique failures are the values held
@@ -107,16 +132,19 @@ def quality_suite(tables: dict[str, DataFrame], as_of: date | str | Column | Non
     ``count > 1`` query returns them); the relationship check counts orphan author rows;
     the last three count the rows of the duplicate-DOI, non-negative and
     not-in-future checks. Any failure above 0 blocks the report.
+
+    ``counted`` holds the results of :func:`row_checks` for tables where they
+    are known already; these tables are read for their key checks only.
     """
     parts: list[DataFrame] = []
-    by_table: dict[str, list[str]] = {}
-    for table, column in NOT_NULL_CHECKS:
-        by_table.setdefault(table, []).append(column)
-    for table, columns in by_table.items():
-        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-        stacked = F.explode(
-            F.array(*[F.struct(*_result(table, "not_null", c, F.col(c))) for c in columns])
-        )
+    counted = counted or {}
+    for table in dict.fromkeys(t for t, _ in NOT_NULL_CHECKS):
+        checks = row_checks(table, as_of)
+        if table in counted:
+            counts = tables[table].sparkSession.range(1).select(*[F.lit(counted[table][c]).alias("_".join(c)) for c in checks])
+        else:
+            counts = tables[table].agg(*[count.alias("_".join(c)) for c, count in checks.items()])
+        stacked = F.explode(F.array(*[F.struct(*_result(table, *c, F.col("_".join(c)))) for c in checks]))
         parts.append(counts.select(stacked.alias("r")).select("r.*"))
     for table, column in UNIQUE_CHECKS:
         dupes = check_unique(tables[table], column, "n")
@@ -126,16 +154,6 @@ def quality_suite(tables: dict[str, DataFrame], as_of: date | str | Column | Non
     parts.append(
         check_duplicate_dois(tables["raw_works"]).agg(*_result("raw_works", "no_duplicate_dois", "doi", F.count(F.lit(1))))
     )
-    parts.append(
-        check_nonnegative(tables["gold_papers_by_month"]).agg(
-            *_result("gold_papers_by_month", "nonnegative", "all", F.count(F.lit(1)))
-        )
-    )
-    parts.append(
-        check_not_in_future(tables["silver_works"], as_of).agg(
-            *_result("silver_works", "not_in_future", "published_date", F.count(F.lit(1)))
-        )
-    )
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -63,22 +63,25 @@ def build_tables(
     """Replace the eight tables whole, read them back, and run the checks.
 
     Silver works is written first and the other seven are derived from the
-    written copy. Rebuilding from the same input gives the same tables.
+    written copy. Rows, nulls, signs and dates are counted while the tables are
+    written; only keys need another look. Rebuilding from the same input gives
+    the same tables.
     """
-    silver = models.valid_works(bronze, as_of)
-    warehouse.write_table(silver, "silver_works")
-    silver = warehouse.read_table("silver_works")
-    warehouse.write_table(topics, "ai_topics")
-    topics = warehouse.read_table("ai_topics")
-    derived = derive_tables(bronze, topics, as_of, silver)
-    written = {"silver_works": derived.pop("silver_works")}
-    for name, df in derived.items():
-        warehouse.write_table(df, name)
+    written, counts, row_checks = {}, {}, {}
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        counts[name], row_checks[name] = warehouse.write_counted(df, name, quality.row_checks(name, as_of))
         written[name] = warehouse.read_table(name)
-    counts = {name: written[name].count() for name in BUILT_TABLES}
+        return written[name]
+
+    silver = write(models.valid_works(bronze, as_of), "silver_works")
+    warehouse.write_table(topics, "ai_topics")
+    derived = derive_tables(bronze, warehouse.read_table("ai_topics"), as_of, silver)
+    for name in BUILT_TABLES[1:]:
+        write(derived[name], name)
     checked = dict(written)
     checked["raw_works"] = bronze
-    suite = quality.quality_suite(checked, as_of)
+    suite = quality.quality_suite(checked, as_of, row_checks)
     warehouse.write_table(suite, "quality_results", layer="ops")
     suite = warehouse.read_table("quality_results", layer="ops")
     failures = quality.failed_checks(suite).count()

@@ -16,7 +16,7 @@ import threading
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -65,6 +65,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def write_counted(self, df: DataFrame, name: str, counts: dict[tuple[str, str], Column]) -> tuple[int, dict[tuple[str, str], int]]:
+        """Replace the named table whole; returns its rows and the given aggregates, gathered while it is written."""
+        seen = Observation()
+        named = [count.alias("_".join(key)) for key, count in counts.items()]
+        self.write_table(df.observe(seen, F.count(F.lit(1)).alias("rows"), *named), name)
+        return seen.get["rows"], {key: seen.get["_".join(key)] for key in counts}
+
     def read_table(self, name: str, schema: StructType | None = None, layer: str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
