@@ -1,7 +1,10 @@
 """The corpus pipeline: from raw documents to a mixed, sharded training corpus.
 
 Each stage is a function of (spark, docs, tables folder). Its result is written
-as Parquet and read again as the next stage's documents.
+as Parquet and read again as the next stage's documents. Null and wordless texts
+leave with the first stage; nulls in other columns and extra columns are carried
+along. Rows that repeat, or share an id, become one in the second stage. An empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -20,20 +23,26 @@ from paperlake.session import new_work_root
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules, and lines that a source repeats everywhere."""
+    """Drop documents that fail the quality rules, and lines that a source repeats everywhere.
+
+    Equal rows get equal verdicts; documents without source count as one source.
+    """
     cleaned = clean_documents(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 on five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by a similarity of 0.8 on five-word shingles, keep the one with the smallest id.
+
+    One row stays of those that share this id. Rows without id link with nothing and all stay.
+    """
     first = ngram_components(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also with exchanged numbers or names."""
+    """Drop documents that hold a benchmark item, also with exchanged numbers or names; rows without id stay."""
     leaks = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 

@@ -101,3 +101,25 @@ def reshard(df: DataFrame, old_shards: int, new_shards: int) -> DataFrame:
     keyed = df.withColumns({"shard_key": key, "flow_key": flow_key, "one": F.lit(1)}).join(F.broadcast(table), "old_shard")
     placed = keyed.withColumn("shard", F.get("shards", F.greatest(place, F.lit(0)))).drop("first_keys", "shards", "flow_key")
     return with_sum_before(placed, "shard", "shard_key", "one", "slot", "doc_id", "size").drop("shard_key", "one")
+
+
+def rewrite_shards(placed: DataFrame, folders: dict[int, str], target: str, rows_per_file: int = 1_000_000) -> dict[int, str]:
+    """Write the shards that gained or lost rows; returns the folder of every shard that holds rows.
+
+    ``placed`` is a result of :func:`reshard`, best written before, since it is
+    read twice. ``folders`` names the present folder of each old shard. Shards
+    whose rows all stayed keep that folder, and no file of theirs is read or
+    written. The others go to ``target``, a new folder, in files of up to
+    ``rows_per_file`` rows; a large shard is written by many tasks, each with
+    consecutive slots. Old folders are left to the caller, who can remove them
+    once readers have moved on. An empty table writes nothing.
+    """
+    moved = placed.where("shard != old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
+    changed = {row.shard for row in moved.distinct().collect()}
+    held = {row.shard for row in placed.select("shard").distinct().collect()}
+    written = sorted(shard for shard in held if shard in changed or shard not in folders)
+    if written:
+        part = F.floor(F.col("slot") / rows_per_file)
+        rows = placed.where(F.col("shard").isin(written)).drop("old_shard").repartition("shard", part).sortWithinPartitions("shard", "slot")
+        rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(target)
+    return {shard: f"{target}/shard={shard}" if shard in written else folders[shard] for shard in sorted(held)}

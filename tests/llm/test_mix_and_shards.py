@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperlake.llm.mixing import mix_sources, repeating_weights, take_mix, tempered_targets, word_count
-from paperlake.llm.resharding import plan_transfers, reshard, stored_size
+from paperlake.llm.resharding import plan_transfers, reshard, rewrite_shards, stored_size
 from tests.llm.corpora import SCHEMA, odd_corpus
 
 
@@ -90,3 +90,22 @@ def test_shards_are_equal_and_slots_gapless(spark):
 def test_reshard_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, old_shard int, size long")
     assert reshard(docs, 4, 5).collect() == []
+
+
+def test_only_shards_that_gain_or_lose_rows_are_rewritten(spark, tmp_path):
+    # Shards 0 and 1 have the size they should have; what shard 2 has too much goes to shard 3.
+    docs = spark.range(400).select(
+        F.col("id").alias("doc_id"), F.format_string("text %03d", "id").alias("text"), F.least(F.floor(F.col("id") / 100), F.lit(2)).cast("int").alias("old_shard")
+    )
+    docs = docs.withColumn("size", stored_size("text"))
+    folders = rewrite_shards(docs.withColumns({"shard": F.col("old_shard"), "slot": F.col("doc_id")}), {}, str(tmp_path / "old"))
+    assert sorted(folders) == [0, 1, 2]
+    placed = reshard(docs, 3, 4).cache()
+    after = rewrite_shards(placed, folders, str(tmp_path / "new"), rows_per_file=30)
+    assert [after[k] for k in (0, 1)] == [folders[k] for k in (0, 1)]
+    assert sorted(p.name for p in (tmp_path / "new").glob("shard=*")) == ["shard=2", "shard=3"]
+    want = {(r.doc_id, r.text, r.shard) for r in placed.collect()}
+    got = [(r.doc_id, r.text, shard) for shard, folder in after.items() for r in spark.read.parquet(folder).collect()]
+    assert len(got) == 400 and set(got) == want
+    assert all(spark.read.parquet(str(p)).count() <= 30 for p in (tmp_path / "new").rglob("*.parquet"))
+    assert rewrite_shards(placed.where("false"), folders, str(tmp_path / "none")) == {}
