@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.components import connected_components, spanning_edges
-from paperlake.llm.repeat_sketch import build_repeat_sketch, may_repeat, sketch_bits
+from paperlake.llm.link_filter import build_link_filter, may_link
 from paperlake.llm.token_trie import TokenTrie
 from paperlake.llm.words import hash_spans, mix, split_words, window_hashes, window_starts
 from paperlake.session import new_work_root
 
-SKETCH_BITS = 27  # half of what the sketch may take: a set is ruled out by most of its shingles, not by each
 ORDER_CELLS = 1 << 20
 BLOCK = 256  # sets that one task holds as a prefix tree
 KEPT = ["group", "block", "blocks", "row", "doc_id", "seeks", "n_shingles", "shingles"]
@@ -38,9 +37,16 @@ def _sets(texts: pa.Array, size: int):
         yield words, hashes[at], text[at]
 
 
-def _set_hashes(texts: pa.Array, size: int):
-    for _, hashes, _ in _sets(texts, size):
-        yield hashes
+def _set_sums(hashes: np.ndarray, text: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Two sums over the mixed hashes of each text's set; equal sets have equal ones."""
+    cuts = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=rows))])
+    start = np.zeros(1, np.uint64)  # of the same type, or sums are rounded and differ between equal sets
+    return [np.diff(np.concatenate([start, np.cumsum(mix(hashes ^ np.uint64(k)), dtype=np.uint64)])[cuts]) for k in (1, 2)]
+
+
+def _named_sets(texts: pa.Array, size: int):
+    for words, hashes, text in _sets(texts, size):
+        yield hashes, text, _set_sums(hashes, text, words.rows)[0]
 
 
 def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -49,8 +55,8 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     Words are compared with A-Z in lower case. A text of fewer words is one
     shingle; one without words has an empty set and links with nothing.
 
-    1. A count-min sketch finds shingles that only one document holds. A
-       document that has too few others can't link and is done.
+    1. Shingles of a part of the hash range are compared across documents. A
+       document with too many that no other holds can't link and is done.
     2. Equal sets are one class. Shingles are put in one global order, by
        estimated document frequency; two sets that link share one of the rarest
        of each. The smallest id that has such a shingle names its group; sets
@@ -69,26 +75,22 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     """
     spark, root = df.sparkSession, new_work_root(df.sparkSession, "ngrams")
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketch = build_repeat_sketch(docs, "text", partial(_set_hashes, size=size), min(SKETCH_BITS, sketch_bits(docs, "text")))
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    flags = build_link_filter(docs.where("doc_id is not null"), "text", partial(_named_sets, size=size), percent, chars // 6)
 
-    def shared_shingles(batches):
+    def near_sets(batches):
         for batch in batches:
             for words, hashes, text in _sets(batch.column(1), size):
                 rows = words.rows
-                n = np.bincount(text, minlength=rows)
-                cuts = np.concatenate([[0], np.cumsum(n)])
-                sums = [np.diff(np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(k)), dtype=np.uint64)]).astype(np.uint64)[cuts]) for k in (1, 2)]
-                again = may_repeat(sketch.value, hashes)
-                count = np.bincount(text[again], minlength=rows)
-                near = (100 * count >= percent * n) & (n > 0)
-                keep = again & near[text]
-                ends = np.concatenate([[0], np.cumsum(np.where(near, count, 0))]).astype(np.int32)
-                shared = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[keep].view(np.int64)))
+                n, sums = np.bincount(text, minlength=rows), _set_sums(hashes, text, rows)
+                near = may_link(flags.value, sums[0]) & (n > 0)
+                ends = np.concatenate([[0], np.cumsum(np.where(near, n, 0))]).astype(np.int32)
+                held = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[near[text]].view(np.int64)))
                 ids = batch.column(0).slice(words.first_row, rows)
-                columns = [ids, pa.array(n), pa.array(near), *(pa.array(x.view(np.int64)) for x in sums), shared]
+                columns = [ids, pa.array(n), pa.array(near), *(pa.array(x.view(np.int64)) for x in sums), held]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "near", "sum1", "sum2", "shingles"])
 
-    listed = docs.mapInArrow(shared_shingles, "doc_id long, n_shingles long, near boolean, sum1 long, sum2 long, shingles array<long>")
+    listed = docs.mapInArrow(near_sets, "doc_id long, n_shingles long, near boolean, sum1 long, sum2 long, shingles array<long>")
     listed.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/sets")
     sets = spark.read.parquet(f"{root}/sets")
     near = F.col("near") & F.col("doc_id").isNotNull()

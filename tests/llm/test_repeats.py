@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from paperlake.llm import ngram_join
+from paperlake.llm import link_filter, ngram_join
 from paperlake.llm.components import connected_components, spanning_edges
 from paperlake.llm.ngram_join import ngram_components
 from paperlake.llm.repeated_passages import remove_repeated_passages
@@ -76,6 +78,21 @@ def test_links_match_brute_force(spark, monkeypatch, size, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(rows, size, percent)
 
 
+def test_filter_rules_out_unlike_sets_whatever_the_number_of_hashes(spark, monkeypatch):
+    monkeypatch.setattr(link_filter, "SLICE", 500)
+    monkeypatch.setattr(link_filter, "FLUSH", 2000)
+    word = lambda i, k: f"w{i}x{k}"
+    texts = [" ".join(word(i, k) for k in range(200)) for i in range(300)]
+    texts += [texts[i] + " and more" for i in range(0, 30, 3)] + ["short text", "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    sets = partial(ngram_join._named_sets, size=4)
+    flags = link_filter.build_link_filter(docs, "text", sets, 85, hashes=60_000).value
+    (_, _, names), *_ = sets(pa.array(texts))
+    found = set(np.flatnonzero(link_filter.may_link(flags, names)))
+    # The short text has one hash, which may lie outside the part that is compared.
+    assert found - {310} == {*range(0, 30, 3), *range(300, 310)}
+
+
 def test_rows_with_one_id_are_one_document(spark):
     # Made-up texts: document 5 has two, each with a near copy elsewhere, and one of them many times.
     a, b = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
