@@ -26,12 +26,10 @@ FEATURES = [
 ]
 
 
-def frequent_words(df: DataFrame, text_col: str = "text", most: int = 10_000, documents: int = 20_000) -> list[str]:
-    """The ``most`` frequent words of four or more letters a-z, of about ``documents`` texts picked by hash."""
-    share = documents / max(df.count(), 1)
-    some = df.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000)
+def frequent_words(df: DataFrame, text_col: str = "text", most: int = 10_000) -> list[str]:
+    """The ``most`` frequent words of four or more letters a-z, counted over all texts."""
     words = F.regexp_extract_all(F.lower(text_col), F.lit(r"(?<!\S)[a-z]{4,}(?=[.,;:!?]?(\s|$))"), F.lit(0))
-    counts = some.select(F.explode(words).alias("word")).groupBy("word").count().where("count > 2")
+    counts = df.select(F.explode(words).alias("word")).groupBy("word").count().where("count > 2")
     return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
@@ -129,18 +127,18 @@ def label_findings(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", label)
 
 
-def train_filter(labelled: DataFrame, rows_per_label: int = 5000, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel | None:
-    """Fit the forest on up to about ``rows_per_label`` findings of each label, picked by hash.
+def train_filter(labelled: DataFrame, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel | None:
+    """Fit the forest on all labelled findings; both labels weigh alike, however many more one has.
 
     Returns None when the findings don't have both labels.
     """
     counts = {r.label: r["count"] for r in labelled.where("label in (0, 1)").groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
-    share = F.when(F.col("label") == 1, rows_per_label / counts[1.0]).otherwise(rows_per_label / counts[0.0])
-    picked = labelled.where("label in (0, 1)").where(F.pmod(F.xxhash64("doc_id", "place", "candidate"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(picked)).select("features", "label")
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(rows)
+    fewest = min(counts.values())
+    weight = F.when(F.col("label") == 1, fewest / counts[1.0]).otherwise(fewest / counts[0.0]).alias("weight")
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(labelled.where("label in (0, 1)")))
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, weightCol="weight").fit(rows.select("features", "label", weight))
 
 
 def scan_secrets(candidates: DataFrame, model: RandomForestClassificationModel | None, least: float = 0.5) -> DataFrame:
