@@ -15,9 +15,9 @@ from paperlake.llm.mixing import mix_sources, repeating_weights, word_count
 from paperlake.llm.ngram_join import ngram_components
 from paperlake.llm.quality_rules import judge_documents
 from paperlake.llm.repeated_passages import remove_repeated_passages
-from paperlake.llm.resharding import reshard, shard_of_source, stored_size
+from paperlake.llm.resharding import reshard, rewrite_shards, shard_of_source, stored_size
 from paperlake.llm.secret_scan import find_candidates, label_findings, scan_secrets, train_filter
-from paperlake.session import shared_dir_for
+from paperlake.session import new_work_root, shared_dir_for
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,12 +37,23 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def equal_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forty shards of equal bytes, made from shards that hold whole sources."""
-    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
-    docs = _documents(spark, sf_dir).select("doc_id", stored_size("text").alias("size"), checksum, shard_of_source("source", 40).alias("old_shard"))
-    placed = reshard(docs, old_shards=40, new_shards=40)
+    """Forty shards of equal bytes, made from shards that hold whole sources.
+
+    Shards that gain or lose documents are written anew, texts included, and
+    described as their files hold them; the others stay in the documents table.
+    """
+    present, old_shard = f"{sf_dir}/documents.parquet", shard_of_source("source", 40).alias("old_shard")
+    placed = reshard(_documents(spark, sf_dir).select("doc_id", "source", "text", stored_size("text").alias("size"), old_shard), 40, 40)
+    target = f"{new_work_root(spark, 'shards')}/shards"
+    folders = rewrite_shards(placed, dict.fromkeys(range(40), present), target)
+    stay = [shard for shard, folder in folders.items() if folder == present]
+    shards = placed.drop("old_shard").where(F.col("shard").isin(stay))
+    if len(stay) < len(folders):
+        written = spark.read.schema(shards.schema).parquet(target)
+        shards = shards.unionByName(written) if stay else written
     law, none = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", F.col("slot").cast("long").alias("slot"), none, "old_shard")
+    checksum, slot = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.col("slot").cast("long").alias("slot")
+    return shards.select("doc_id", stored_size("text").alias("size"), checksum, law, "shard", slot, none, old_shard)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

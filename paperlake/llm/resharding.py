@@ -8,9 +8,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.running_sums import random_key, with_sum_before
+from paperlake.llm.running_sums import BUCKET_BITS, random_key, with_sum_before
 
 ROW_OVERHEAD = 16
+RANGE_BYTES = 1 << 25  # rows of a shard that are sorted, numbered and written together
 LARGE = 100  # a document over this part of a shard stays where it is, if it can
 
 
@@ -65,7 +66,7 @@ def reshard(df: DataFrame, old_shards: int, new_shards: int) -> DataFrame:
     that rows are placed where they are read and only move to get their slot.
     Shards differ by about a small document for each flow that enters them,
     however uneven the old ones were. ``slot`` numbers the rows of a shard from
-    0 in hash order.
+    0 in hash order; rows stand together by shard, in hash ranges of about 32 MB.
 
     A null size counts as 0, a null old shard as shard 0. Equal ids stay
     together. Input columns named ``shard`` or ``slot`` are replaced. An empty
@@ -100,26 +101,26 @@ def reshard(df: DataFrame, old_shards: int, new_shards: int) -> DataFrame:
     place = F.size(F.filter("first_keys", lambda first: first <= F.col("flow_key"))) - 1
     keyed = df.withColumns({"shard_key": key, "flow_key": flow_key, "one": F.lit(1)}).join(F.broadcast(table), "old_shard")
     placed = keyed.withColumn("shard", F.get("shards", F.greatest(place, F.lit(0)))).drop("first_keys", "shards", "flow_key")
-    return with_sum_before(placed, "shard", "shard_key", "one", "slot", "doc_id", "size").drop("shard_key", "one")
+    bits = min(BUCKET_BITS, (total // new_shards // RANGE_BYTES).bit_length())
+    return with_sum_before(placed, "shard", "shard_key", "one", "slot", "doc_id", "size", bits=bits).drop("shard_key", "one")
 
 
 def rewrite_shards(placed: DataFrame, folders: dict[int, str], target: str, rows_per_file: int = 1_000_000) -> dict[int, str]:
     """Write the shards that gained or lost rows; returns the folder of every shard that holds rows.
 
-    ``placed`` is a result of :func:`reshard`, best written before, since it is
-    read twice. ``folders`` names the present folder of each old shard. Shards
+    ``placed`` is a result of :func:`reshard`; rows are written as they stand
+    there, so that their texts move between tasks once. ``folders`` names the present folder of each old shard. Shards
     whose rows all stayed keep that folder, and no file of theirs is read or
     written. The others go to ``target``, a new folder, in files of up to
     ``rows_per_file`` rows; a large shard is written by many tasks, each with
-    consecutive slots. Old folders are left to the caller, who can remove them
+    hash ranges of it in the order of their slots. Old folders are left to the caller, who can remove them
     once readers have moved on. An empty table writes nothing.
     """
-    moved = placed.where("shard != old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
-    changed = {row.shard for row in moved.distinct().collect()}
-    held = {row.shard for row in placed.select("shard").distinct().collect()}
+    flows = placed.select("old_shard", "shard").distinct().collect()
+    changed = {shard for row in flows if row.shard != row.old_shard for shard in row}
+    held = {row.shard for row in flows}
     written = sorted(shard for shard in held if shard in changed or shard not in folders)
     if written:
-        part = F.floor(F.col("slot") / rows_per_file)
-        rows = placed.where(F.col("shard").isin(written)).drop("old_shard").repartition("shard", part).sortWithinPartitions("shard", "slot")
+        rows = placed.where(F.col("shard").isin(written)).drop("old_shard").sortWithinPartitions("shard", "slot")
         rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(target)
     return {shard: f"{target}/shard={shard}" if shard in written else folders[shard] for shard in sorted(held)}

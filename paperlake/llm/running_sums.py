@@ -13,14 +13,14 @@ def random_key(seed: int, *columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1)
 
 
-def with_sum_before(df: DataFrame, group: str, key: str, value: str, name: str, *ties: str) -> DataFrame:
+def with_sum_before(df: DataFrame, group: str, key: str, value: str, name: str, *ties: str, bits: int = BUCKET_BITS) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the group that come before in ``key`` order.
 
-    ``key`` is a :func:`random_key`. Its top ten bits cut each group into 1,024 ranges
-    of about equal size; sums per range give each range its offset, and only
+    ``key`` is a :func:`random_key`. Its top ``bits`` cut each group into ranges
+    of about equal size, 1,024 by default; sums per range give each range its offset, and only
     the rows of one range are sorted together. ``group`` may not be null.
     """
-    ranged = df.withColumn("key_range", F.shiftright(key, 63 - BUCKET_BITS))
+    ranged = df.withColumn("key_range", F.shiftright(key, 63 - bits))
     before = Window.partitionBy(group).orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(group, "key_range")

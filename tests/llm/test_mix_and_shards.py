@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from paperlake.llm import queries
 from paperlake.llm.mixing import mix_sources, repeating_weights, take_mix, tempered_targets, word_count
 from paperlake.llm.resharding import plan_transfers, reshard, rewrite_shards, stored_size
 from tests.llm.corpora import SCHEMA, odd_corpus
@@ -109,3 +110,13 @@ def test_only_shards_that_gain_or_lose_rows_are_rewritten(spark, tmp_path):
     assert len(got) == 400 and set(got) == want
     assert all(spark.read.parquet(str(p)).count() <= 30 for p in (tmp_path / "new").rglob("*.parquet"))
     assert rewrite_shards(placed.where("false"), folders, str(tmp_path / "none")) == {}
+
+
+def test_equal_shards_are_written_with_their_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "new_work_root", lambda *_: str(tmp_path / "work"))
+    rows = [(i, None if i == 7 else f"text {i} " * (i % 9), "en", f"s{i % 3}", None) for i in range(400)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    shards = {r.doc_id: (r.shard, r.slot) for r in queries.equal_shards(spark, str(tmp_path)).collect()}
+    written = spark.read.parquet(str(tmp_path / "work" / "shards")).collect()
+    assert {(r.doc_id, r.text) for r in written} == {r[:2] for r in rows} and len(written) == 400
+    assert {r.doc_id: (r.shard, r.slot) for r in written} == shards
