@@ -133,6 +133,18 @@ def test_stream_keeps_late_files_and_arrival_order(spark, warehouse, tmp_path):
     assert {r.doi for r in warehouse.current("raw_works").collect()} == {"10.1/both", "10.1/old", "10.1/new"}
 
 
+@pytest.mark.parametrize(("most_bytes", "loads"), [(None, 1), (1, 5)])
+def test_micro_batches_are_filled_by_bytes(spark, warehouse, tmp_path, most_bytes, loads):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(5):
+        (landing / f"f{i}").write_text(json.dumps(rec(f"10.1/{i}", "2025-01-01T00:00:00Z")) + "\n")
+    options = {"max_bytes_per_trigger": most_bytes} if most_bytes else {}
+    load_landed_files(spark, str(landing), warehouse, str(tmp_path / "state"), StreamSelection(), **options)
+    assert warehouse.committed().where("batch_id not like '%folded'").count() == loads
+    assert warehouse.current("raw_works").count() == 5
+
+
 def test_micro_batches_read_only_their_own_files(spark, warehouse, tmp_path):
     def load(epoch, name, landed, title):
         (tmp_path / name).write_text(json.dumps(rec("10.1/a", "2025-01-01T00:00:00Z", title=[title])) + "\n")
