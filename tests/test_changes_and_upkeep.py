@@ -124,6 +124,16 @@ def test_state_stays_without_index_times(spark, tmp_path):
     assert [tuple(r) for r in wh.current("pipeline_state").collect()] == [(key, "2025-01-01T00:00:00Z", LOADED)]
 
 
+def test_specs_stage_their_choice_without_payloads(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    specs = [ExtractionSpec(spec_id=1), ExtractionSpec(spec_id=2, query="tides", max_records=1)]
+    lines = landed(spark, paper("10.1/a", "Tides"), paper("10.1/b", "Tides again"), paper("10.1/c", "Winds"))
+    results = ingest_all_specs(wh, lines, specs, "b", "2026-06-01T00:00:00Z")
+    assert [r.fetched for r in results] == [spark.read.text(r.raw_file).count() for r in results] == [3, 1]
+    assert "raw_payload" not in spark.read.parquet(wh.batch_path("staging", "b-spec-1")).columns
+    assert {r.doi for r in wh.current("raw_works").collect()} == {"10.1/a", "10.1/b", "10.1/c"}
+
+
 def test_published_report_is_replaced_whole_or_not_at_all(spark, tmp_path):
     def report(n):
         return spark.range(1).select(F.lit(n).alias("papers"), F.lit(None).cast("date").alias("latest"))
