@@ -93,6 +93,12 @@ def test_filter_rules_out_unlike_sets_whatever_the_number_of_hashes(spark, monke
     assert found - {310} == {*range(0, 30, 3), *range(300, 310)}
 
 
+def test_equal_texts_have_equal_set_sums_wherever_they_stand():
+    texts = [" ".join(f"w{i}x{k}" for k in range(50)) for i in range(20)]
+    (_, _, names), *_ = ngram_join._named_sets(pa.array(texts + texts), 5)
+    assert names[:20].tolist() == names[20:].tolist() and len(set(names.tolist())) == 20
+
+
 def test_rows_with_one_id_are_one_document(spark):
     # Made-up texts: document 5 has two, each with a near copy elsewhere, and one of them many times.
     a, b = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
