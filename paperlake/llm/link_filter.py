@@ -27,13 +27,13 @@ SLICE = 1 << 22  # hashes that one task compares, about
 CELL_BITS = 26
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def pack(numbers: np.ndarray) -> bytes:
     """Numbers byte by byte, all lowest bytes first, so that equal high bytes take no room."""
     planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
     return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(blob: bytes) -> np.ndarray:
+def unpack(blob: bytes) -> np.ndarray:
     n = int.from_bytes(blob[:8], "little")
     planes = np.frombuffer(pa.decompress(blob[8:], 8 * n, "zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
@@ -87,36 +87,42 @@ def build_link_filter(
         own = np.where(some, spare, -1) + 1  # 0: an empty set
         at = np.searchsorted(keys, cuts)
         for k, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-            facts = [_pack(names), _pack(own)] if k == block % slices else [None, None]
+            facts = [pack(names), pack(own)] if k == block % slices else [None, None]
             if b > a or facts[0]:
                 gaps = np.diff(keys[a:b], prepend=np.uint64(0))
                 yield pa.RecordBatch.from_pydict(
-                    {"slice": [k], "block": [block], "gaps": [_pack(gaps)], "owner": [_pack(owner[a:b])], "names": facts[:1], "spare": facts[1:]},
+                    {"slice": [k], "block": [block], "gaps": [pack(gaps)], "owner": [pack(owner[a:b])], "names": facts[:1], "spare": facts[1:]},
                     pa.schema([("slice", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("gaps", "owner", "names", "spare"))]),
                 )
 
     def compare(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(x), dtype=np.uint64) for x in table["gaps"].to_pylist()]
-        owners = [_unpack(x).astype(np.int64) for x in table["owner"].to_pylist()]
+        keys = [np.cumsum(unpack(x), dtype=np.uint64) for x in table["gaps"].to_pylist()]
+        owners = [unpack(x).astype(np.int64) for x in table["owner"].to_pylist()]
         every = np.concatenate(keys)
         order = np.argsort(every, kind="stable")
         once = np.empty(len(every), bool)
         once[order] = _held_once(every[order])
         ends = np.cumsum([len(x) for x in keys])
-        alone = [_pack(np.sort(o[once[e - len(o) : e] & (o > 0)] - 1)) for o, e in zip(owners, ends, strict=True)]
+        alone = [pack(np.sort(o[once[e - len(o) : e] & (o > 0)] - 1)) for o, e in zip(owners, ends, strict=True)]
         return pa.table({"block": table["block"], "alone": pa.array(alone, pa.binary()), "names": table["names"], "spare": table["spare"]})
 
     def judge(table: pa.Table) -> pa.Table:
         facts = table.filter(table["names"].is_valid())
-        names, spare = _unpack(facts["names"][0].as_py()), _unpack(facts["spare"][0].as_py()).astype(np.int64)
+        names, spare = unpack(facts["names"][0].as_py()), unpack(facts["spare"][0].as_py()).astype(np.int64)
         alone = np.zeros(len(names), np.int64)
         for blob in table["alone"].to_pylist():
-            alone += np.bincount(_unpack(blob).astype(np.int64), minlength=len(names))
+            alone += np.bincount(unpack(blob).astype(np.int64), minlength=len(names))
         return pa.table({"cell": pa.array(np.unique(_cell(names[alone < spare])), pa.int64())})
 
     sent = df.select(text).mapInArrow(send, "slice int, block long, gaps binary, owner binary, names binary, spare binary")
     compared = sent.groupBy("slice").applyInArrow(compare, "block long, alone binary, names binary, spare binary")
     cells = compared.groupBy("block").applyInArrow(judge, "cell long")
+    return flag_hashes(cells, "cell")
+
+
+def flag_hashes(df: DataFrame, column: str) -> Broadcast:
+    """Flags, by hash, for the hashes in a column; they take 8 MB, and among many millions some others are flagged, too."""
+    cells = df.select(F.col(column).bitwiseAND(F.lit(2**CELL_BITS - 1)).alias("cell"))
     word = F.shiftright("cell", 6).cast("int").alias("word")
     flags = np.zeros(2 ** (CELL_BITS - 6), np.int64)
     for batch in cells.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))"))).toArrow().to_batches():
@@ -128,7 +134,12 @@ def _cell(names: np.ndarray) -> np.ndarray:
     return (names & np.uint64(2**CELL_BITS - 1)).astype(np.int64)
 
 
+def is_flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have a flag."""
+    cells = _cell(hashes)
+    return (flags[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
 def may_link(flags: np.ndarray, names: np.ndarray) -> np.ndarray:
     """Whether each named set may be similar to another."""
-    cells = _cell(names)
-    return (flags[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1) == 1
+    return is_flagged(flags, names)

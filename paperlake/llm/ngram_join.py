@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.components import connected_components, spanning_edges
-from paperlake.llm.link_filter import build_link_filter, may_link
+from paperlake.llm.link_filter import build_link_filter, flag_hashes, is_flagged, may_link, pack, unpack
 from paperlake.llm.token_trie import TokenTrie
 from paperlake.llm.words import hash_spans, mix, split_words, window_hashes, window_starts
 from paperlake.session import new_work_root
 
-ORDER_CELLS = 1 << 20
+ORDER_CELLS = 1 << 24  # counts of shingles, a byte each
+ORDER_PARTS = 64
 BLOCK = 256  # sets that one task holds as a prefix tree
 KEPT = ["group", "block", "blocks", "row", "doc_id", "seeks", "n_shingles", "shingles"]
 
@@ -55,16 +55,19 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     Words are compared with A-Z in lower case. A text of fewer words is one
     shingle; one without words has an empty set and links with nothing.
 
-    1. Shingles of a part of the hash range are compared across documents. A
-       document with too many that no other holds can't link and is done.
-    2. Equal sets are one class. Shingles are put in one global order, by
-       estimated document frequency; two sets that link share one of the rarest
-       of each. The smallest id that has such a shingle names its group; sets
-       with the same rare shingles so meet once, not once per shingle.
-    3. Groups are cut into blocks, each a prefix tree that also holds the
+    1. Equal sets are one class, and only the document with the class's smallest
+       id goes on, so that copies cost no more than their ids.
+    2. Shingles of a part of the hash range are compared across classes. One
+       with too many that no other holds can't link and is done.
+    3. Shingles are put in one global order, by estimated document frequency;
+       two sets that link share one of the rarest of each. The smallest id that
+       has such a shingle names its group; sets with the same rare shingles so
+       meet once, not once per shingle.
+    4. Groups are cut into blocks, each a prefix tree that also holds the
        group's centre, its set with the commonest shingles. Sets of a block
        that link with the centre are of one class, and the others search the
-       tree. In groups of several blocks, these others then search all blocks.
+       tree. In groups of several blocks, those that no chain of links has
+       connected with the centre then search all blocks.
 
     Sets are written once; grouping moves ids only, and the sets go to their
     blocks. Tables that grow with the corpus are merged, never broadcast. No
@@ -75,49 +78,106 @@ def ngram_components(df: DataFrame, size: int = 5, percent: int = 80, id_col: st
     """
     spark, root = df.sparkSession, new_work_root(df.sparkSession, "ngrams")
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    flags = build_link_filter(docs.where("doc_id is not null"), "text", partial(_named_sets, size=size), percent, chars // 6)
+    alike = ["n_shingles", "sum1", "sum2"]
 
-    def near_sets(batches):
+    def name_sets(batches, with_shingles=False):
         for batch in batches:
             for words, hashes, text in _sets(batch.column(1), size):
-                rows = words.rows
-                n, sums = np.bincount(text, minlength=rows), _set_sums(hashes, text, rows)
-                near = may_link(flags.value, sums[0]) & (n > 0)
-                ends = np.concatenate([[0], np.cumsum(np.where(near, n, 0))]).astype(np.int32)
-                held = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[near[text]].view(np.int64)))
-                ids = batch.column(0).slice(words.first_row, rows)
-                columns = [ids, pa.array(n), pa.array(near), *(pa.array(x.view(np.int64)) for x in sums), held]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "near", "sum1", "sum2", "shingles"])
-
-    listed = docs.mapInArrow(near_sets, "doc_id long, n_shingles long, near boolean, sum1 long, sum2 long, shingles array<long>")
+                n = np.bincount(text, minlength=words.rows)
+                sums = [pa.array(x.view(np.int64)) for x in _set_sums(hashes, text, words.rows)]
+                columns = [batch.column(0).slice(words.first_row, words.rows), pa.array(n), *sums]
+                if with_shingles:
+                    ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64))))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *alike, "shingles"][: len(columns)])
+
+    named = "doc_id long, n_shingles long, sum1 long, sum2 long"
+    docs.mapInArrow(name_sets, named).write.parquet(f"{root}/names")
+    names = spark.read.parquet(f"{root}/names")
+    can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    names.where(can_link).groupBy(*alike).agg(F.min("doc_id").alias("class")).write.parquet(f"{root}/classes")
+    classes = spark.read.parquet(f"{root}/classes")
+    names.where(can_link).join(classes.hint("merge"), alike).select("doc_id", "n_shingles", "class").write.parquet(f"{root}/members")
+    members = spark.read.parquet(f"{root}/members")
+
+    # Texts stay where they are: tasks skip those of documents that aren't flagged.
+    keyed = docs.where("doc_id is not null").select(F.xxhash64("doc_id").alias("key"), "doc_id", "text")
+    firsts = flag_hashes(classes.select(F.xxhash64("class").alias("key")), "key")
+
+    def first_sets(rows: pa.StructArray):
+        return _named_sets(rows.field("text").filter(_flagged(firsts, rows.field("key"))), size)
+
+    shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    similar = build_link_filter(keyed.select(F.struct("key", "text").alias("row")), "row", first_sets, percent, shingles)
+
+    def near_classes(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_link(similar.value, batch.column(1).to_numpy().view(np.uint64))))
+
+    near = flag_hashes(classes.select(F.xxhash64("class").alias("key"), "sum1").mapInArrow(near_classes, "key long, sum1 long"), "key")
+
+    def near_sets(batches):
+        yield from name_sets((batch.filter(_flagged(near, batch.column(0))).select(["doc_id", "text"]) for batch in batches), with_shingles=True)
+
+    listed = keyed.mapInArrow(near_sets, f"{named}, shingles array<long>").where("n_shingles > 0")
     listed.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/sets")
     sets = spark.read.parquet(f"{root}/sets")
-    near = F.col("near") & F.col("doc_id").isNotNull()
-    alike = ["n_shingles", "sum1", "sum2"]
-    copies = sets.where(near).select("doc_id", "row", *alike)
-    classes = copies.groupBy(*alike).agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    copies.select("doc_id", *alike).join(classes.hint("merge"), alike).select("doc_id", "first").distinct().write.parquet(f"{root}/members")
-    members = spark.read.parquet(f"{root}/members")
-    links = _links(sets.where(near).select("row", "doc_id", "n_shingles", "shingles"), members.select("first.row").distinct(), percent, root)
+    one_of_each = sets.groupBy(*alike).agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    links = _links(sets.select("row", "doc_id", "n_shingles", "shingles"), one_of_each, percent, root)
     # Only classes are nodes of the graph; an id whose rows are in several classes links these.
-    ids = members.groupBy("doc_id").agg(F.min("first.doc_id").alias("class"), F.max("first.doc_id").alias("last"))
-    shared = members.join(ids.where("class != last").hint("merge"), "doc_id").select("class", "first.doc_id")
+    ids = members.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a != last")
+    shared = members.join(ids.hint("merge"), "doc_id").select("a", F.col("class").alias("b"))
     found = connected_components(links.union(shared)).withColumnRenamed("node", "class")
-    linked = sets.where(near).select("doc_id", "n_shingles").join(ids.drop("last").hint("merge"), "doc_id").join(found.hint("merge"), "class", "left")
-    linked = linked.select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component"))
-    alone = sets.where(~near).select("doc_id", "n_shingles").withColumn("component", F.col("doc_id"))
-    return linked.union(alone).withColumnRenamed("component", "component_id")
+    linked = members.join(found.hint("merge"), "class", "left").select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component_id"))
+    return linked.union(names.where(~can_link).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def _flagged(flags: Broadcast, hashes: pa.Array) -> pa.Array:
+    return pa.array(is_flagged(flags.value, hashes.to_numpy().view(np.uint64)))
+
+
+def _reached(start: int, pairs: list[tuple[int, int]], seeks: np.ndarray) -> np.ndarray:
+    """Which sets some pairs connect with ``start``, as those that don't seek are."""
+    reached, more = ~seeks, True
+    reached[start] = True
+    while more:
+        new = {k for pair in pairs if reached[pair[0]] != reached[pair[1]] for k in pair}
+        reached[list(new)] = True
+        more = bool(new)
+    return reached
+
+
+def _frequency_levels(sets: DataFrame) -> np.ndarray:
+    """For each remainder of a shingle by ``ORDER_CELLS``, four times the binary logarithm of how often it occurs."""
+    width = ORDER_CELLS // ORDER_PARTS
+
+    def count(batches):
+        for batch in batches:
+            cells, times = np.unique(batch.column(0).flatten().to_numpy() % ORDER_CELLS, return_counts=True)
+            cuts = np.searchsorted(cells, np.arange(ORDER_PARTS + 1) * width)
+            for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                if b > a:
+                    gaps = np.diff(cells[a:b], prepend=part * width)
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "gaps": [pack(gaps)], "times": [pack(times[a:b])]})
+
+    def add(table: pa.Table) -> pa.Table:
+        sums = np.zeros(width)
+        for gaps, times in zip(table["gaps"].to_pylist(), table["times"].to_pylist(), strict=True):
+            sums[np.cumsum(unpack(gaps)).astype(np.int64)] += unpack(times)
+        levels = np.minimum(np.rint(4 * np.log2(np.maximum(sums, 1))), 127).astype(np.int8)
+        return pa.table({"part": table["part"][:1], "levels": [levels.tobytes()]})
+
+    counted = sets.select("shingles").mapInArrow(count, "part int, gaps binary, times binary")
+    levels = np.zeros((ORDER_PARTS, width), np.int8)
+    for part, held in counted.groupBy("part").applyInArrow(add, "part int, levels binary").collect():
+        levels[part] = np.frombuffer(held, np.int8)
+    return levels.ravel()
 
 
 def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataFrame:
     """Edges (a, b) between the ids of the rows that ``firsts`` names, enough to connect all that are connected."""
     spark = sets.sparkSession
-    cell = F.pmod("shingle", F.lit(ORDER_CELLS)).cast("int").alias("cell")
-    counts = np.zeros(ORDER_CELLS, np.int64)
-    for batch in sets.select(F.explode("shingles").alias("shingle")).groupBy(cell).count().toArrow().to_batches():
-        counts[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
-    frequency = spark.sparkContext.broadcast(counts)
+    frequency = spark.sparkContext.broadcast(_frequency_levels(sets))
 
     def order(batches):
         for batch in batches:
@@ -168,8 +228,9 @@ def _links(sets: DataFrame, firsts: DataFrame, percent: int, root: str) -> DataF
         seeks = np.array([i not in near_centre for i in range(len(ids))])
         if seeks.any():
             trie = TokenTrie(tokens, sizes, (~seeks).tolist())
-            for i in np.flatnonzero(seeks):
-                found += [(ids[i], ids[j]) for j in trie.links(tokens[i], sizes[i], percent, held)]
+            pairs = [(i, j) for i in np.flatnonzero(seeks) for j in trie.links(tokens[i], sizes[i], percent, held)]
+            found += [(ids[i], ids[j]) for i, j in pairs]
+            seeks = ~_reached(centre, pairs, seeks)
         passed_on = np.full(len(ids), table["blocks"][0].as_py() > 1)
         passed_on[centre] &= table["block"][0].as_py() == 0  # every block holds the centre
         passed = table.append_column("seeks", pa.array(seeks)).select(KEPT).filter(pa.array(passed_on))

@@ -107,6 +107,26 @@ def test_rows_with_one_id_are_one_document(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (3, 3)] + [(5, 5)] * 41 + [(8, 5), (9, 5)]
 
 
+def test_copies_take_no_room_for_their_shingles(spark, monkeypatch, tmp_path):
+    texts = [" ".join(f"w{i}x{k}" for k in range(400)) for i in range(20)]
+    texts += [t + " and more" for t in texts[:10]]
+
+    def written(copies):
+        folder = tmp_path / str(copies)
+        monkeypatch.setattr(ngram_join, "new_work_root", lambda *_: str(folder))
+        rows = [(1000 * c + i, t) for c in range(copies) for i, t in enumerate(texts)]
+        got = ngram_components(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)).collect()
+        assert {r.doc_id: r.component_id for r in got} == {i: i % 1000 % 20 for i, _ in rows}
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    assert written(20) < 2 * written(1)
+
+
+def test_sets_that_a_chain_of_links_connects_are_reached():
+    seeks = np.array([False, True, True, True, True, False])
+    assert ngram_join._reached(0, [(1, 2), (2, 5), (3, 4), (3, 3)], seeks).tolist() == [True, True, True, False, False, True]
+
+
 def test_links_of_an_empty_table(spark):
     assert ngram_components(spark.createDataFrame([], SCHEMA)).collect() == []
 
