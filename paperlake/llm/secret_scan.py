@@ -138,7 +138,8 @@ def train_filter(labelled: DataFrame, trees: int = 20, depth: int = 6) -> Random
     fewest = min(counts.values())
     weight = F.when(F.col("label") == 1, fewest / counts[1.0]).otherwise(fewest / counts[0.0]).alias("weight")
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(labelled.where("label in (0, 1)")))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, weightCol="weight").fit(rows.select("features", "label", weight))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, weightCol="weight").fit(rows.select("features", "label", weight))
+    return forest.copy()  # without the training summary, whose session can't go to tasks once it has observed metrics
 
 
 def scan_secrets(candidates: DataFrame, model: RandomForestClassificationModel | None, least: float = 0.5) -> DataFrame:
